@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import dates, json, keys, paths
-from tidemark.operators import conform, dedup, ids
-from tidemark.plans import analytics, bronze, gold, normalize
+from tidemark.operators import conform, dedup, ids, profile
+from tidemark.plans import analytics, bronze, gold, normalize, refresh, silver
 from tidemark.plans.grant_model import PROJECT_KEY, SILVER_PROJECTS
 from tidemark.session import new_run_dir, resolve_as_of
 from tidemark.sources import tables
@@ -502,3 +502,78 @@ def investigator_funding(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     """Per investigator name over all years: distinct publications and total award."""
     star = _Star(spark, tables_dir, as_of)
     return gold.investigator_funding(star.table("dim_personnel"), star.table("fact_funding"), star.table("bridge_publications"))
+
+
+# ------------------------------------------------------------------- silver maintenance
+
+
+def silver_refresh(spark: SparkSession, tables_dir: str, years: Sequence[int] | None = None, as_of=None) -> DataFrame:
+    """Normalise the raw rows of ``years`` (all by default) into the twelve silver tables of a
+    new lake folder, merge each by newer-wins, record silver freshness; rows per table."""
+    stamp = resolve_as_of(spark, as_of)
+    raw = _table(spark, tables_dir, "bronze_projects")
+    if years is not None:
+        raw = raw.filter(F.col("fiscal_year").isin(list(years)))
+    run = new_run_dir(spark, "silver")
+    counts = silver.refresh_silver(raw, f"{run}/silver", f"{run}/_staging", stamp)
+    projects = tables.read_table(spark, f"{run}/silver/silver_projects")
+    fresh = refresh.layer_freshness(_table(spark, tables_dir, "landing_lines"), raw, projects)
+    tables.write_table(fresh.filter(F.col("layer") == "silver"), f"{run}/_freshness")
+    return counts
+
+
+def normalize_all(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None, as_of=None) -> DataFrame:
+    """Rows of every named silver table built from one parse of the raw payloads."""
+    return silver.normalize_all(_table(spark, tables_dir, "bronze_projects"), resolve_as_of(spark, as_of), names)
+
+
+def stage_row_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Rows read, deduplicated, parsed and ready at each stage of the silver build."""
+    return silver.stage_row_counts(_table(spark, tables_dir, "bronze_projects"), resolve_as_of(spark, as_of))
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str, years: Sequence[int] | None = None, as_of=None) -> DataFrame:
+    """Landing to bronze to silver for ``years`` over a lake seeded with the given raw table;
+    rows per written table."""
+    stamp = resolve_as_of(spark, as_of)
+    run = new_run_dir(spark, "refresh")
+    return refresh.incremental_refresh(
+        _table(spark, tables_dir, "landing_lines"),
+        f"{run}/bronze_projects",
+        f"{run}/silver",
+        f"{run}/_staging",
+        stamp,
+        years=years,
+        seed_bronze=_table(spark, tables_dir, "bronze_projects"),
+        rejects_path=f"{run}/bronze_rejects",
+    )
+
+
+def layer_freshness(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Rows, newest extract date and load time per layer and year, with the upstream's
+    newest extract date; also written to the run folder for the next run."""
+    raw = _table(spark, tables_dir, "bronze_projects")
+    projects = normalize.build_table(raw, "silver_projects", resolve_as_of(spark, as_of))
+    fresh = refresh.layer_freshness(_table(spark, tables_dir, "landing_lines"), raw, projects)
+    path = f"{new_run_dir(spark, 'freshness')}/layer_freshness"
+    tables.write_table(fresh, path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------- profiling
+
+
+def field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level members of the raw records with their JSON types and record counts."""
+    return profile.field_types(_table(spark, tables_dir, "bronze_projects"))
+
+
+def field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Populated and empty counts and populated share per top-level member."""
+    return profile.field_coverage(_table(spark, tables_dir, "bronze_projects"))
+
+
+def nested_field_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every nested path of the raw records with its JSON types."""
+    run = new_run_dir(spark, "paths")
+    return profile.nested_field_paths(_table(spark, tables_dir, "bronze_projects"), run)

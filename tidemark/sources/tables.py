@@ -129,6 +129,10 @@ def merge_into_table(
     """
     spark = source.sparkSession
     schema = schema or source.schema
+    if not table_exists(spark, path):
+        # Nothing to merge with: every source row is an insert.
+        write_table(source.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), path, partition_by)
+        return
     source = stage(source, staging_dir)
     prune = partition_by is not None and partition_by in keys
     target = read_table(spark, path, schema)
