@@ -577,3 +577,58 @@ def nested_field_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every nested path of the raw records with its JSON types."""
     run = new_run_dir(spark, "paths")
     return profile.nested_field_paths(_table(spark, tables_dir, "bronze_projects"), run)
+
+
+# ------------------------------------------------------------------ paged API and landing
+
+
+def _replayed_pages(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """Page every recorded slice once and stage the result, so nothing is fetched twice."""
+    from tidemark.sources import paged_api
+
+    return tables.stage(paged_api.replay_pages(_table(spark, tables_dir, "api_pages")), f"{run}/_staging")
+
+
+def paged_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every page the paging rules reach over the recorded API answers."""
+    from tidemark.sources import paged_api
+
+    return paged_api.records(_replayed_pages(spark, tables_dir, new_run_dir(spark, "pages")))
+
+
+def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extract run: slices, files, records, failed and truncated slices and a status."""
+    from tidemark.sources import paged_api
+
+    return paged_api.run_manifest(_replayed_pages(spark, tables_dir, new_run_dir(spark, "pages")))
+
+
+def landing_sink(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Land every successful page as one JSONL file; one row per file with its record count,
+    counted from the files as written."""
+    from tidemark.sources import landing, paged_api
+
+    stamp = resolve_as_of(spark, as_of)
+    run = new_run_dir(spark, "landing")
+    landing.write_pages(paged_api.records(_replayed_pages(spark, tables_dir, run)), f"{run}/landing", stamp)
+    lines = landing.read_landed_pages(spark, f"{run}/landing")
+    return lines.groupBy("run_id", "fiscal_year", "file_name", "source_date").agg(
+        F.count(F.lit(1)).cast("int").alias("record_count")
+    ).select(
+        "run_id", "fiscal_year", F.regexp_extract("file_name", r"_batch(\d+)_", 1).cast("int").alias("batch"),
+        "source_date", "record_count",
+    )
+
+
+def extract_to_landing(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Page every slice, land each page as a JSONL file, write the run manifest; one row per
+    landed line, read back from the files."""
+    from tidemark.sources import landing, paged_api
+
+    stamp = resolve_as_of(spark, as_of)
+    run = new_run_dir(spark, "extract")
+    pages = _replayed_pages(spark, tables_dir, run)
+    landing.write_pages(paged_api.records(pages), f"{run}/landing", stamp)
+    tables.write_table(paged_api.run_manifest(pages), f"{run}/ingest_manifest")
+    lines = landing.read_landed_pages(spark, f"{run}/landing")
+    return lines.select("run_id", "file_name", "line_number", F.col("value").alias("record"))

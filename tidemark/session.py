@@ -50,3 +50,33 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's tables and staging, unique per call."""
     return f"{work_root(spark)}/tidemark-{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_CONF = "tidemark.shippedTo"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Needed only by steps that run Python on executors (the paged API source and its replay).
+    The package is zipped once per Spark application into the shared work folder and added
+    with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if spark.conf.get(_SHIPPED_CONF, None) == app:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = f"{work_root(spark)}/tidemark-pyfiles-{uuid.uuid4().hex[:12]}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.join("tidemark", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(local)
+    spark.conf.set(_SHIPPED_CONF, app)
