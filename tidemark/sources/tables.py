@@ -121,11 +121,14 @@ def merge_into_table(
     null_safe: bool = False,
     version: str = "source_date",
     schema: T.StructType | None = None,
+    stage_source: bool = True,
 ) -> None:
     """Newer-wins merge of ``source`` (one row per key) into the table at ``path``.
 
     When the partition column is part of the key only the source's partitions are read and
-    rewritten; otherwise the whole table is rewritten. A missing table is created.
+    rewritten; otherwise the whole table is rewritten. A missing table is created. The
+    source is staged first unless ``stage_source`` is False (for sources that are cheap to
+    recompute, such as projections of a cached frame).
     """
     spark = source.sparkSession
     schema = schema or source.schema
@@ -133,7 +136,8 @@ def merge_into_table(
         # Nothing to merge with: every source row is an insert.
         write_table(source.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), path, partition_by)
         return
-    source = stage(source, staging_dir)
+    if stage_source:
+        source = stage(source, staging_dir)
     prune = partition_by is not None and partition_by in keys
     target = read_table(spark, path, schema)
     if prune:
