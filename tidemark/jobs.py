@@ -481,8 +481,9 @@ def gold_star_build(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     counts = []
     for name in GOLD_TABLES:
         path = f"{star.run}/gold/{name}"
-        tables.write_table(star.table(name), path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+        table = star.table(name)
+        tables.write_table(table, path)
+        counts.append(tables.read_table(spark, path, table.schema).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
@@ -516,7 +517,7 @@ def silver_refresh(spark: SparkSession, tables_dir: str, years: Sequence[int] |
         raw = raw.filter(F.col("fiscal_year").isin(list(years)))
     run = new_run_dir(spark, "silver")
     counts = silver.refresh_silver(raw, f"{run}/silver", f"{run}/_staging", stamp)
-    projects = tables.read_table(spark, f"{run}/silver/silver_projects")
+    projects = tables.read_table(spark, f"{run}/silver/silver_projects", normalize.build_table(raw, "silver_projects", stamp).schema)
     fresh = refresh.layer_freshness(_table(spark, tables_dir, "landing_lines"), raw, projects)
     tables.write_table(fresh.filter(F.col("layer") == "silver"), f"{run}/_freshness")
     return counts
