@@ -14,21 +14,45 @@ from pyspark.sql import functions as F
 JSON_WHITESPACE = " \t\n\r"
 
 
+_CORRUPT = "__corrupt_record"
+
+
+def _probe(text: Column, member: str | None = None) -> Column:
+    """One streaming parse of ``text``: the optional member as a variant, plus the raw text in
+    a corrupt-record field when the text is not well-formed JSON."""
+    fields = f"`{member}` variant, `{_CORRUPT}` string" if member else f"`{_CORRUPT}` string"
+    return F.from_json(text, fields, {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def _well_formed_object(text: Column, probe: Column) -> Column:
+    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
+    shaped = trimmed.startswith("{") & trimmed.endswith("}")
+    return F.coalesce(shaped & probe.isNotNull() & probe.getField(_CORRUPT).isNull(), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one JSON object, with only JSON white space around it.
 
-    ``json_object_keys`` walks the whole outer object, so truncated text, a byte-order mark
-    and non-object roots give null; the closing-brace test rejects text trailing the object.
+    The parser flags truncated or otherwise malformed text; the brace test rejects non-object
+    roots, a leading byte-order mark and text trailing the object.
     """
-    keys_ok = F.json_object_keys(text).isNotNull()
-    closes = F.btrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
-    return F.coalesce(keys_ok & closes, F.lit(False))
+    return _well_formed_object(text, _probe(text))
+
+
+def object_string_member(text: Column, name: str) -> tuple[Column, Column]:
+    """``(is_object, value)`` from a single parse: whether ``text`` is one JSON object, and its
+    member ``name`` when that is a JSON string (else null). Use both in one projection so
+    Catalyst evaluates the shared parse once."""
+    probe = _probe(text, name)
+    is_object = _well_formed_object(text, probe)
+    value = probe.getField(name)
+    member = F.when(is_object & (F.schema_of_variant(value) == "STRING"), F.variant_get(value, "$", "string"))
+    return is_object, member
 
 
 def json_string_member(text: Column, name: str) -> Column:
     """The member ``name`` of a JSON object when its value is a JSON string, else null."""
-    value = F.from_json(text, f"`{name}` variant").getField(name)
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    return object_string_member(text, name)[1]
 
 
 def json_text_member(text: Column, name: str) -> Column:

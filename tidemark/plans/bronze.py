@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import is_json_object, json_string_member
+from tidemark.functions.json import object_string_member
 from tidemark.functions.paths import file_name_date, file_year
 from tidemark.operators.dedup import latest_per_key, newest_first
 from tidemark.operators.merge import merge_actions, upsert
@@ -24,25 +24,13 @@ BRONZE_KEY = ("project_num", "fiscal_year")
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
 
 
-def _keyed(lines: DataFrame) -> DataFrame:
-    value = F.col("value")
-    is_object = is_json_object(value)
-    return lines.select(
-        "file_path",
-        "line_number",
-        value,
-        is_object.alias("__is_object"),
-        F.when(is_object, json_string_member(value, "project_num")).alias("project_num"),
-    )
-
-
 def bronze_envelope(lines: DataFrame, as_of: datetime, keep_path: bool = False) -> DataFrame:
     """One raw-table row per line, no dedup: payload key, file year, payload, file date, load time."""
     value, path = F.col("value"), F.col("file_path")
-    is_object = is_json_object(value)
+    _, key = object_string_member(value, "project_num")
     extra = [path] if keep_path else []
     return lines.select(
-        F.when(is_object, json_string_member(value, "project_num")).alias("project_num"),
+        key.alias("project_num"),
         file_year(path).alias("fiscal_year"),
         value.alias("data_object"),
         file_name_date(path).alias("source_date"),
@@ -53,26 +41,49 @@ def bronze_envelope(lines: DataFrame, as_of: datetime, keep_path: bool = False)
 
 def bronze_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot enter the raw table, with a reason: blank, malformed or no_key."""
-    keyed = _keyed(lines)
-    reason = (
-        F.when(F.coalesce(F.col("value").rlike(r"^\s*\z"), F.lit(True)), F.lit("blank"))
-        .when(~F.col("__is_object"), F.lit("malformed"))
-        .when(F.col("project_num").isNull(), F.lit("no_key"))
-    )
-    return (
-        keyed.select("file_path", "line_number", "value", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
+    classified = classified_lines(lines, None)
+    return classified.filter(F.col("reason").isNotNull()).select(
+        "file_path", "line_number", F.col("data_object").alias("value"), "reason"
     )
 
 
 def latest_lines(lines: DataFrame, as_of: datetime) -> DataFrame:
     """Keyed lines reduced to one per (project_num, fiscal_year): newest file date (null
     loses), then the greatest file path, then the greatest payload."""
-    env = bronze_envelope(lines, as_of, keep_path=True).filter(F.col("project_num").isNotNull())
-    newest = latest_per_key(env, list(BRONZE_KEY), newest_first("source_date", ["file_path", "data_object"]))
+    return _latest_of_envelope(bronze_envelope(lines, as_of, keep_path=True))
+
+
+def _latest_of_envelope(env: DataFrame) -> DataFrame:
+    keyed = env.filter(F.col("project_num").isNotNull())
+    newest = latest_per_key(keyed, list(BRONZE_KEY), newest_first("source_date", ["file_path", "data_object"]))
     return newest.select(*BRONZE_COLUMNS)
 
 
+def classified_lines(lines: DataFrame, as_of: datetime | None) -> DataFrame:
+    """Every line with its raw-table row and its reject reason (null for valid lines), from
+    one parse of each payload."""
+    value, path = F.col("value"), F.col("file_path")
+    is_object, key = object_string_member(value, "project_num")
+    keyed = lines.select(
+        path, "line_number", value, is_object.alias("__is_object"), key.alias("project_num")
+    )
+    reason = (
+        F.when(F.coalesce(F.col("value").rlike(r"^\s*\z"), F.lit(True)), F.lit("blank"))
+        .when(~F.col("__is_object"), F.lit("malformed"))
+        .when(F.col("project_num").isNull(), F.lit("no_key"))
+    )
+    return keyed.select(
+        "project_num",
+        file_year(path).alias("fiscal_year"),
+        F.col("value").alias("data_object"),
+        file_name_date(path).alias("source_date"),
+        F.lit(as_of).cast("timestamp").alias("ingestion_datetime"),
+        "file_path",
+        "line_number",
+        reason.alias("reason"),
+    )
+
+
 def bronze_upsert(target: DataFrame, lines: DataFrame, as_of: datetime) -> DataFrame:
     """The raw table after a newer-wins merge of the lines' newest versions (plain key equality)."""
     return upsert(target.select(*BRONZE_COLUMNS), latest_lines(lines, as_of), list(BRONZE_KEY))
@@ -99,13 +110,20 @@ def ingest_lines(
     """
     if years is not None:
         lines = lines.filter(file_year(F.col("file_path")).isin(list(years)))
-    merge_into_table(
-        latest_lines(lines, as_of),
-        bronze_path,
-        list(BRONZE_KEY),
-        staging_dir,
-        partition_by="fiscal_year",
-        schema=BRONZE_SCHEMA,
-    )
-    if rejects_path:
-        bronze_rejects(lines).write.mode("append").option("compression", "zstd").parquet(rejects_path)
+    classified = classified_lines(lines, as_of).persist()
+    try:
+        merge_into_table(
+            _latest_of_envelope(classified.filter(F.col("reason").isNull())),
+            bronze_path,
+            list(BRONZE_KEY),
+            staging_dir,
+            partition_by="fiscal_year",
+            schema=BRONZE_SCHEMA,
+        )
+        if rejects_path:
+            rejects = classified.filter(F.col("reason").isNotNull()).select(
+                "file_path", "line_number", F.col("data_object").alias("value"), "reason"
+            )
+            rejects.write.mode("append").option("compression", "zstd").parquet(rejects_path)
+    finally:
+        classified.unpersist()

@@ -61,11 +61,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as zstd Parquet, one folder per ``partition_by`` value (null included).
 
-    Rows are clustered by the partition column first, so each task writes few partition
-    folders and small tables do not scatter into many tiny files.
+    There is deliberately no shuffle by the partition column: with a handful of years that
+    would put each year in one task. Every task writes its rows of each year it holds (the
+    writer sorts locally), and adaptive execution has already coalesced small inputs.
     """
-    writer_df = df.repartition(F.col(partition_by)) if partition_by else df
-    writer = writer_df.write.mode(mode).option("compression", "zstd")
+    writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -82,8 +82,7 @@ def create_table_if_missing(spark: SparkSession, df: DataFrame, path: str, parti
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace exactly the partitions present in ``df``; other partitions keep their files."""
     (
-        df.repartition(F.col(partition_by))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
         .partitionBy(partition_by)
