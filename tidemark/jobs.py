@@ -72,6 +72,11 @@ def bronze_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.bronze_rejects(_table(spark, tables_dir, "landing_lines"))
 
 
+def bronze_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected landing lines per file and reason, with the file's year and extract date."""
+    return bronze.rejects_summary(_table(spark, tables_dir, "landing_lines"))
+
+
 def bronze_upsert(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The raw table after merging the newest version of every keyed landing line."""
     return bronze.bronze_upsert(

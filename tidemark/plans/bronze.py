@@ -47,6 +47,20 @@ def bronze_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejects_summary(lines: DataFrame) -> DataFrame:
+    """Rejected lines per landing file and reason, with the file's year and extract date."""
+    path = F.col("file_path")
+    return (
+        bronze_rejects(lines)
+        .groupBy("file_path", "reason")
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("line_number").alias("first_line"))
+        .select(
+            "file_path", file_year(path).alias("fiscal_year"), file_name_date(path).alias("source_date"),
+            "reason", "lines", "first_line",
+        )
+    )
+
+
 def latest_lines(lines: DataFrame, as_of: datetime) -> DataFrame:
     """Keyed lines reduced to one per (project_num, fiscal_year): newest file date (null
     loses), then the greatest file path, then the greatest payload."""
