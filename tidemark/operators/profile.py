@@ -10,17 +10,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import is_json_object, json_type_name
+from tidemark.functions.json import JSON_WHITESPACE, json_type_name
 
 
 def json_records(df: DataFrame, column: str = "data_object") -> DataFrame:
-    """``record`` (variant) for every row whose ``column`` is one JSON object, duplicates kept."""
-    return df.filter(is_json_object(F.col(column))).select(F.try_parse_json(F.col(column)).alias("record")).filter(
-        F.col("record").isNotNull()
-    )
+    """``record`` (variant) for every row whose ``column`` is one JSON object, duplicates kept.
+
+    The variant parse itself rejects malformed text, so together with the brace check on the
+    trimmed text each payload is parsed once."""
+    trimmed = F.btrim(F.col(column), F.lit(JSON_WHITESPACE))
+    shaped = trimmed.startswith("{") & trimmed.endswith("}")
+    return df.filter(shaped).select(F.try_parse_json(F.col(column)).alias("record")).filter(F.col("record").isNotNull())
 
 
 def _members(value) -> "F.Column":
@@ -65,20 +68,32 @@ def half_even_percent(part: "F.Column", whole: "F.Column") -> "F.Column":
 
 def field_coverage(df: DataFrame, column: str = "data_object") -> DataFrame:
     """Per top-level member: populated and empty record counts and the populated share of
-    all records. Empty means null, "" or []; absent members count in neither."""
+    all records. Empty means null, "" or []; absent members count in neither.
+
+    Each record also emits one entry with a null field name, so the same aggregation counts
+    the records; no second pass over the payloads is needed.
+    """
     records = json_records(df, column)
-    total = records.count()
-    members = top_level_members(records)
-    counts = members.groupBy("field").agg(
-        F.count_if(_is_empty(F.col("value"), F.col("json_type"))).alias("empty"),
+    sentinel = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value"))
+    entries = F.array_append(F.map_entries(_members(F.col("record"))), sentinel)
+    members = records.select(F.explode(entries).alias("e")).select(
+        F.col("e.key").alias("field"), F.col("e.value").alias("value")
+    )
+    typed = members.withColumn("json_type", json_type_name(F.col("value")))
+    counts = typed.groupBy("field").agg(
+        F.count_if(F.col("field").isNotNull() & _is_empty(F.col("value"), F.col("json_type"))).alias("empty"),
         F.count(F.lit(1)).alias("__present"),
     )
+    # One row per distinct field plus the record count: a window over it is tiny.
+    total = F.max(F.when(F.col("field").isNull(), F.col("__present"))).over(Window.partitionBy())
     return (
-        counts.select(
+        counts.withColumn("__total", total)
+        .filter(F.col("field").isNotNull())
+        .select(
             "field",
             (F.col("__present") - F.col("empty")).alias("populated"),
             "empty",
-            half_even_percent(F.col("__present") - F.col("empty"), F.lit(total)).alias("coverage_pct"),
+            half_even_percent(F.col("__present") - F.col("empty"), F.col("__total")).alias("coverage_pct"),
         )
         .orderBy(F.col("coverage_pct").desc(), F.col("field").asc())
     )
