@@ -126,3 +126,29 @@ def test_replay_matches_an_independent_walk(spark, data_dir):
         want_status = "success" if m["errors"] == 0 else ("partial_success" if m["files"] > 0 else "failed")
         assert r.status == want_status
     pages.unpersist()
+
+
+def test_data_source_reader_splits_years_and_criteria_into_slices():
+    from tidemark.sources.paged_api import PAGE_ROW_FIELDS, PagedApiReader
+
+    reader = PagedApiReader({"url": "http://api.invalid/search", "years": "2023,2024",
+                             "criteria": '[{"agencies": ["A"]}, {"agencies": ["B"]}]', "delay": "0"})
+    parts = reader.partitions()
+    assert sorted((p.fiscal_year, p.criteria) for p in parts) == [
+        (2023, '{"agencies": ["A"]}'), (2023, '{"agencies": ["B"]}'),
+        (2024, '{"agencies": ["A"]}'), (2024, '{"agencies": ["B"]}'),
+    ]
+    book = {(0, 1): _page(2, 2)}
+    reader.transport_factory = lambda options, partition: (lambda off, att: book.get((off, att)))
+    rows = list(reader.read(parts[0]))
+    kinds = [r[PAGE_ROW_FIELDS.index("kind")] for r in rows]
+    assert kinds == ["record", "record", "outcome"]
+
+
+def test_http_request_payload_carries_year_criteria_and_fields():
+    from tidemark.sources.paged_api import HttpTransport
+
+    t = HttpTransport("http://api.invalid", 2024, {"agencies": ["A"]}, ["ApplId"])
+    assert t.payload(500) == {"criteria": {"fiscal_years": [2024], "agencies": ["A"]}, "offset": 500,
+                              "limit": 500, "include_fields": ["ApplId"]}
+    assert "include_fields" not in HttpTransport("http://api.invalid", 2024, {}, None).payload(0)

@@ -9,6 +9,7 @@ clock reading per session (see ``session.resolve_as_of``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -387,10 +388,11 @@ def grant_id_issue(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
 class _Star:
     """Silver inputs, issued identifiers and every gold table of one build."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of=None):
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of=None, persist: bool = False):
         stamp = resolve_as_of(spark, as_of)
         raw = _table(spark, tables_dir, "bronze_projects")
-        self.silver = normalize.normalize(raw, stamp, None, persist=False).tables
+        self.normalized = normalize.normalize(raw, stamp, None, persist=persist)
+        self.silver = self.normalized.tables
         run = new_run_dir(spark, "gold")
         self.run = run
         registry = _issued_registry(spark, tables_dir, self.silver["silver_projects"], stamp, run)
@@ -482,13 +484,26 @@ GOLD_TABLES = [
 
 def gold_star_build(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Write the ten gold tables of the star schema; one row per table with its row count."""
-    star = _Star(spark, tables_dir, as_of)
-    counts = []
-    for name in GOLD_TABLES:
-        path = f"{star.run}/gold/{name}"
-        table = star.table(name)
-        tables.write_table(table, path)
-        counts.append(tables.read_table(spark, path, table.schema).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    star = _Star(spark, tables_dir, as_of, persist=True)
+    built = {name: star.table(name) for name in GOLD_TABLES}
+
+    def write(name: str) -> None:
+        tables.write_table(built[name], f"{star.run}/gold/{name}")
+
+    # The ten tables are independent: submit their writes together so small jobs share the
+    # cluster instead of queueing; the parsed payloads are cached once for all of them.
+    try:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for done in [pool.submit(write, name) for name in GOLD_TABLES]:
+                done.result()
+    finally:
+        normalize.release(star.normalized)
+    counts = [
+        tables.read_table(spark, f"{star.run}/gold/{name}", built[name].schema)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name in GOLD_TABLES
+    ]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

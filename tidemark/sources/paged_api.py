@@ -206,7 +206,15 @@ class SlicePartition(InputPartition):
     include_fields: str | None
 
 
+def http_transport(options: dict, partition: "SlicePartition") -> Callable[[int, int], Answer | None]:
+    fields = json.loads(partition.include_fields) if partition.include_fields else None
+    return HttpTransport(options["url"], partition.fiscal_year, json.loads(partition.criteria), fields)
+
+
 class PagedApiReader(DataSourceReader):
+    # Builds the transport of one slice; replaceable, e.g. with recorded answers.
+    transport_factory = staticmethod(http_transport)
+
     def __init__(self, options: dict):
         self.options = options
         years = [int(y) for y in options["years"].split(",")]
@@ -225,8 +233,7 @@ class PagedApiReader(DataSourceReader):
         # Every slice waits len(slices) x delay between requests, so all slices together stay
         # within the API's request rate.
         delay = float(opts.get("delay", "1.0")) * len(self.slices)
-        fields = json.loads(partition.include_fields) if partition.include_fields else None
-        transport = HttpTransport(opts["url"], partition.fiscal_year, json.loads(partition.criteria), fields)
+        transport = self.transport_factory(opts, partition)
         for row in page_slice(partition.run_id, partition.fiscal_year, transport, delay=delay):
             yield tuple(row[f] for f in PAGE_ROW_FIELDS)
 
