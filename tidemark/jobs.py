@@ -391,16 +391,16 @@ class _Star:
     def __init__(self, spark: SparkSession, tables_dir: str, as_of=None, persist: bool = False):
         stamp = resolve_as_of(spark, as_of)
         raw = _table(spark, tables_dir, "bronze_projects")
-        self.normalized = normalize.normalize(raw, stamp, None, persist=persist)
+        extras = ["project_num_split", "all_text"]
+        self.normalized = normalize.normalize(raw, stamp, None, persist=persist, extra_members=extras)
         self.silver = self.normalized.tables
         run = new_run_dir(spark, "gold")
         self.run = run
         registry = _issued_registry(spark, tables_dir, self.silver["silver_projects"], stamp, run)
         self.ids = gold.grant_ids(registry)
-        extras = ["project_num_split", "all_text"]
-        parsed = normalize.parse_payloads(raw, [SILVER_PROJECTS], extras)
+        # The grant dimension carries two raw extras from the same parse of the payloads.
         self.projects_with_extras = normalize.latest_rows(
-            normalize.table_rows(parsed, SILVER_PROJECTS, stamp, extras), SILVER_PROJECTS, extras
+            normalize.table_rows(self.normalized.parsed, SILVER_PROJECTS, stamp, extras), SILVER_PROJECTS, extras
         )
 
     def table(self, name: str) -> DataFrame:

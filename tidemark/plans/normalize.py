@@ -105,15 +105,20 @@ class Normalized:
 
 
 def normalize(
-    bronze: DataFrame, as_of: datetime, names: Iterable[str] | None = None, persist: bool = True
+    bronze: DataFrame,
+    as_of: datetime,
+    names: Iterable[str] | None = None,
+    persist: bool = True,
+    extra_members: Sequence[str] = (),
 ) -> Normalized:
     """Build the named silver tables (all twelve by default) from raw rows.
 
     Unknown names raise before any table is built. With ``persist`` the parsed payloads are
-    cached, so the tables share one parse; call ``release`` when done.
+    cached, so the tables share one parse; call ``release`` when done. ``extra_members``
+    are parsed as text alongside, for callers that carry them (see ``table_rows``).
     """
     specs = lookup(names)
-    parsed = parse_payloads(bronze, specs)
+    parsed = parse_payloads(bronze, specs, extra_members)
     if persist:
         parsed = parsed.persist()
     rows = {s.name: table_rows(parsed, s, as_of) for s in specs}

@@ -37,8 +37,19 @@ def resolve_as_of(spark: SparkSession, as_of: datetime | str | None = None) -> d
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; all staging goes below it."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names for checkpoints; all staging goes below it.
+
+    On a cluster it must be set (``spark.checkpoint.dir``). In local mode, where driver and
+    executors share one machine, an unset folder is created once in the temp directory and
+    registered as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-local-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
