@@ -567,6 +567,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, years: Sequence[in
         years=years,
         seed_bronze=_table(spark, tables_dir, "bronze_projects"),
         rejects_path=f"{run}/bronze_rejects",
+        manifest_path=f"{run}/_run_manifest",
     )
 
 
