@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import dates, json, keys, paths
-from tidemark.operators import conform, dedup, ids, profile
+from tidemark.operators import conform, dedup, ids, merge, profile
 from tidemark.plans import analytics, bronze, gold, normalize, refresh, silver
 from tidemark.plans.grant_model import PROJECT_KEY, SILVER_PROJECTS
 from tidemark.session import new_run_dir, resolve_as_of
@@ -96,6 +97,18 @@ def merge_outcomes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
     )
 
 
+def null_safe_upsert(spark: SparkSession, tables_dir: str, as_of=None, target_as_of=None) -> DataFrame:
+    """Silver projects from the raw table (stamped ``target_as_of``, by default a week before
+    the run) merged with silver projects from the keyed landing lines (stamped ``as_of``) on
+    (project_num, fiscal_year) with null keys matching; newer extract dates win whole rows."""
+    stamp = resolve_as_of(spark, as_of)
+    earlier = resolve_as_of(spark, target_as_of) if target_as_of is not None else stamp - timedelta(days=7)
+    target = normalize.build_table(_table(spark, tables_dir, "bronze_projects"), "silver_projects", earlier)
+    keyed = bronze.bronze_envelope(_table(spark, tables_dir, "landing_lines"), stamp).filter(F.col("project_num").isNotNull())
+    source = normalize.build_table(keyed, "silver_projects", stamp)
+    return merge.upsert(target, source, PK, null_safe=True)
+
+
 def bronze_ingest(spark: SparkSession, tables_dir: str, as_of=None, years: Sequence[int] | None = None) -> DataFrame:
     """Copy the given raw table into a new year-partitioned lake table, merge every landing
     line into it and return the table as written. Rejected lines go to a side table."""
