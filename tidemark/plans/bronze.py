@@ -18,7 +18,7 @@ from tidemark.functions.json import object_string_member
 from tidemark.functions.paths import file_name_date, file_year
 from tidemark.operators.dedup import latest_per_key, newest_first
 from tidemark.operators.merge import merge_actions, upsert
-from tidemark.sources.tables import BRONZE_SCHEMA, merge_into_table
+from tidemark.sources.tables import BRONZE_SCHEMA, merge_into_table, spread
 
 BRONZE_KEY = ("project_num", "fiscal_year")
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
@@ -124,7 +124,7 @@ def ingest_lines(
     """
     if years is not None:
         lines = lines.filter(file_year(F.col("file_path")).isin(list(years)))
-    classified = classified_lines(lines, as_of).persist()
+    classified = classified_lines(spread(lines), as_of).persist()
     try:
         merge_into_table(
             _latest_of_envelope(classified.filter(F.col("reason").isNull())),
@@ -133,6 +133,8 @@ def ingest_lines(
             staging_dir,
             partition_by="fiscal_year",
             schema=BRONZE_SCHEMA,
+            # The source is a dedup over the cached lines: cheap to recompute, no staging.
+            stage_source=False,
         )
         if rejects_path:
             rejects = classified.filter(F.col("reason").isNotNull()).select(

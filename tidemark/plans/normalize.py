@@ -25,6 +25,7 @@ from tidemark.functions.json import is_json_object
 from tidemark.functions.keys import org_key
 from tidemark.operators.dedup import latest_per_key, newest_first
 from tidemark.plans.grant_model import PROJECT_KEY, TableSpec, lookup, parse_schema
+from tidemark.sources.tables import spread
 
 
 def object_payloads(bronze: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def parse_payloads(
 ) -> DataFrame:
     """Steps 1-3: ``(source_date, rec)`` with ``rec`` the typed record struct."""
     schema = parse_schema(specs, extra_members)
-    deduped = newest_payloads(object_payloads(bronze))
+    deduped = newest_payloads(object_payloads(spread(bronze)))
     return deduped.select("source_date", F.from_json("data_object", schema).alias("rec"))
 
 

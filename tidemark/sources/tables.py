@@ -50,6 +50,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the session's parallelism round-robin over
+    all of it, so CPU-heavy steps such as JSON parsing use every core. Inputs that already
+    have enough partitions (any large table) are returned as they are, without a shuffle."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
