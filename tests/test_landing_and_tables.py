@@ -87,3 +87,26 @@ def test_ingest_rerun_changes_nothing_and_leaves_other_years(spark, data_dir):
     ingest_lines(lines, path, f"{run}/_staging", dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc), years=[2024])
     after_twice = sorted(map(tuple, read_table(spark, path, BRONZE_SCHEMA).collect()), key=repr)
     assert after_once == after_twice
+
+
+def test_named_files_and_sink_folders_load_the_same_raw_rows(spark):
+    from tidemark.plans.bronze import latest_lines
+    from tidemark.sources.landing import landing_file_name, read_landing_folders
+
+    # Made-up grant records for the test.
+    records = [(1, 2024, 0, i, f'{{"project_num":"P{i % 3}","v":{i}}}') for i in range(5)]
+    records += [(1, 2023, 0, 0, '{"project_num":"Q","v":0}')]
+    recs = spark.createDataFrame(records, "run_id bigint, fiscal_year int, page_offset int, position int, record string")
+    sink = new_run_dir(spark, "test-layouts")
+    write_pages(recs, sink, AS_OF)
+    named = new_run_dir(spark, "test-layouts")
+    for year in (2024, 2023):
+        name = spark.range(1).select(landing_file_name(F.lit(year), F.lit(0), AS_OF)).first()[0]
+        rows = [r for r in records if r[1] == year]
+        _write(named, f"projects/{name}", [r[4] for r in sorted(rows, key=lambda r: r[3])])
+    from_folders = latest_lines(read_landing_folders(spark, sink, [2024]), AS_OF)
+    from_files = latest_lines(read_landing_files(spark, named, [2024]), AS_OF)
+    assert sorted(map(tuple, from_folders.collect()), key=repr) == sorted(map(tuple, from_files.collect()), key=repr)
+    assert from_folders.count() == 3
+    plan = read_landing_folders(spark, sink, [2024])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
