@@ -105,3 +105,24 @@ def test_silver_plans_have_no_single_partition_exchange(spark, data_dir):
     for name, df in normalize(raw, AS_OF, persist=False).tables.items():
         plan = df.select(F.col("project_num"))._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan, name
+
+
+def test_changed_key_refresh_matches_a_full_rebuild(spark, data_dir):
+    from tidemark.plans.bronze import BRONZE_COLUMNS
+    from tidemark.plans.refresh import refresh_changed_keys
+    from tidemark.sources.tables import BRONZE_SCHEMA, create_table_if_missing, read_table
+
+    sf = data_dir / "sf0.001"
+    seed = spark.read.parquet(str(sf / "bronze_projects.parquet")).select(*BRONZE_COLUMNS)
+    lines = spark.read.parquet(str(sf / "landing_lines.parquet"))
+    run = new_run_dir(spark, "test-changed")
+    create_table_if_missing(spark, seed, f"{run}/bronze", "fiscal_year")
+    refresh_silver(seed, f"{run}/silver", f"{run}/_staging", AS_OF, ["silver_projects"])
+    refresh_changed_keys(lines, f"{run}/bronze", f"{run}/silver", f"{run}/_staging", AS_OF)
+    final_bronze = read_table(spark, f"{run}/bronze", BRONZE_SCHEMA)
+    rebuilt = normalize(final_bronze, AS_OF, ["silver_projects"], persist=False).tables["silver_projects"]
+    incremental = spark.read.parquet(f"{run}/silver/silver_projects").select(*rebuilt.columns)
+    cols = [c for c in rebuilt.columns if c != "ingestion_datetime"]
+    assert sorted(map(tuple, incremental.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, rebuilt.select(*cols).collect()), key=repr
+    )

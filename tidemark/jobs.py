@@ -584,6 +584,20 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, years: Sequence[in
     )
 
 
+def changed_keys_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Seed a lake with the given raw table and its silver tables, then load every landing
+    line and re-normalise only the raw keys the load inserted or updated; returns those keys
+    with their merge action."""
+    stamp = resolve_as_of(spark, as_of)
+    run = new_run_dir(spark, "changed")
+    seed = _table(spark, tables_dir, "bronze_projects").select(*bronze.BRONZE_COLUMNS)
+    tables.create_table_if_missing(spark, seed, f"{run}/bronze_projects", "fiscal_year")
+    silver.refresh_silver(seed, f"{run}/silver", f"{run}/_staging", stamp)
+    return refresh.refresh_changed_keys(
+        _table(spark, tables_dir, "landing_lines"), f"{run}/bronze_projects", f"{run}/silver", f"{run}/_staging", stamp
+    )
+
+
 def layer_freshness(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Rows, newest extract date and load time per layer and year, with the upstream's
     newest extract date; also written to the run folder for the next run."""
