@@ -70,8 +70,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, as ``--py-files`` would.
 
     Needed only by steps that run Python on executors (the paged API source and its replay).
-    The package is zipped once per Spark application into the shared work folder and added
-    with ``addPyFile``.
+    The package is zipped once per Spark application and added with ``addPyFile``.
     """
     import os
     import zipfile
@@ -80,9 +79,17 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(_SHIPPED_CONF, None) == app:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = f"{work_root(spark)}/tidemark-pyfiles-{uuid.uuid4().hex[:12]}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(os.path.dirname(local), exist_ok=True)
+    shared = work_root(spark)
+    if shared.startswith("file:") or "://" not in shared:
+        folder = shared[len("file:"):] if shared.startswith("file:") else shared
+    else:
+        # addPyFile ships the archive from the driver, so a driver-side file serves when
+        # the shared folder is on a remote filesystem.
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
+    local = f"{folder}/tidemark-pyfiles-{uuid.uuid4().hex[:12]}.zip"
+    os.makedirs(folder, exist_ok=True)
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, _, names in os.walk(root):
             for name in names:
