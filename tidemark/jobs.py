@@ -79,6 +79,12 @@ def bronze_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.rejects_summary(_table(spark, tables_dir, "landing_lines"))
 
 
+def grant_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grant and extract date: distinct payloads landed, award and publication count of the
+    greatest one, and the award change from the previous extract."""
+    return bronze.grant_versions(_table(spark, tables_dir, "landing_lines"))
+
+
 def bronze_upsert(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The raw table after merging the newest version of every keyed landing line."""
     return bronze.bronze_upsert(

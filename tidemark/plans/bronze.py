@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import object_string_member
@@ -61,6 +61,37 @@ def rejects_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def grant_versions(lines: DataFrame) -> DataFrame:
+    """Per grant key and extract date: how many distinct payloads were landed, the award and
+    publication count of the greatest one, and the change from the previous extract date.
+
+    Lines are first reduced per (key, extract date) with partial aggregation, which bounds
+    each key's rows by the number of extracts; only then does a per-key window compare
+    consecutive extracts, so a key with a huge number of landed copies is never gathered.
+    """
+    keyed = classified_lines(lines, None).filter(F.col("reason").isNull())
+    facts = F.from_json("__payload", "award_amount bigint, publications array<string>")
+    per_day = (
+        keyed.select("project_num", "fiscal_year", "source_date", "data_object")
+        .groupBy("project_num", "fiscal_year", "source_date")
+        .agg(F.count_distinct("data_object").alias("versions"), F.max("data_object").alias("__payload"))
+        .select(
+            "project_num", "fiscal_year", "source_date", "versions",
+            facts.getField("award_amount").alias("award_amount"),
+            F.size(facts.getField("publications")).alias("__pubs"),
+        )
+        .withColumn("publication_count", F.when(F.col("__pubs") >= 0, F.col("__pubs")))
+        .drop("__pubs")
+    )
+    order = Window.partitionBy("project_num", "fiscal_year").orderBy(F.col("source_date").asc_nulls_first())
+    previous = F.lag("award_amount").over(order)
+    return per_day.select(
+        "project_num", "fiscal_year", "source_date", "versions", "award_amount", "publication_count",
+        previous.alias("previous_award_amount"),
+        (F.col("award_amount") - previous).alias("award_change"),
+    )
+
+
 def latest_lines(lines: DataFrame, as_of: datetime) -> DataFrame:
     """Keyed lines reduced to one per (project_num, fiscal_year): newest file date (null
     loses), then the greatest file path, then the greatest payload."""
