@@ -126,3 +126,30 @@ def test_changed_key_refresh_matches_a_full_rebuild(spark, data_dir):
     assert sorted(map(tuple, incremental.select(*cols).collect()), key=repr) == sorted(
         map(tuple, rebuilt.select(*cols).collect()), key=repr
     )
+
+
+def test_refresh_stops_at_the_first_failing_table(spark):
+    import pytest
+
+    from tidemark.plans import silver as silver_plan
+
+    run = new_run_dir(spark, "test-stop")
+    raw = _raw(spark, [(2024, D1, {"project_num": "P1", "fiscal_year": 2024, "terms": ["a"], "organization": _org()})])
+    names = ["silver_projects", "silver_terms", "project_organizations"]
+    original = silver_plan.merge_into_table
+
+    def failing(source, path, *args, **kwargs):
+        if path.endswith("/silver_terms"):
+            raise RuntimeError("made-up failure for the test")
+        return original(source, path, *args, **kwargs)
+
+    silver_plan.merge_into_table = failing
+    try:
+        with pytest.raises(RuntimeError, match="made-up failure"):
+            refresh_silver(raw, f"{run}/silver", f"{run}/_staging", AS_OF, names)
+    finally:
+        silver_plan.merge_into_table = original
+    from tidemark.sources.tables import table_exists
+
+    assert table_exists(spark, f"{run}/silver/silver_projects")
+    assert not table_exists(spark, f"{run}/silver/project_organizations")

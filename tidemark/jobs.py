@@ -23,6 +23,8 @@ from tidemark.plans.grant_model import PROJECT_KEY, SILVER_PROJECTS
 from tidemark.session import new_run_dir, resolve_as_of
 from tidemark.sources import tables
 
+# Silver tables merged at a time by the refresh jobs.
+SILVER_PARALLELISM = 4
 GRANT_NAMESPACE = "RGL"
 GRANT_PREFIX = "GR"
 PK = list(PROJECT_KEY)
@@ -555,7 +557,7 @@ def silver_refresh(spark: SparkSession, tables_dir: str, years: Sequence[int] |
     if years is not None:
         raw = raw.filter(F.col("fiscal_year").isin(list(years)))
     run = new_run_dir(spark, "silver")
-    counts = silver.refresh_silver(raw, f"{run}/silver", f"{run}/_staging", stamp)
+    counts = silver.refresh_silver(raw, f"{run}/silver", f"{run}/_staging", stamp, parallelism=SILVER_PARALLELISM)
     projects = tables.read_table(spark, f"{run}/silver/silver_projects", normalize.build_table(raw, "silver_projects", stamp).schema)
     fresh = refresh.layer_freshness(_table(spark, tables_dir, "landing_lines"), raw, projects)
     tables.write_table(fresh.filter(F.col("layer") == "silver"), f"{run}/_freshness")
@@ -587,6 +589,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, years: Sequence[in
         seed_bronze=_table(spark, tables_dir, "bronze_projects"),
         rejects_path=f"{run}/bronze_rejects",
         manifest_path=f"{run}/_run_manifest",
+        parallelism=SILVER_PARALLELISM,
     )
 
 
@@ -598,9 +601,10 @@ def changed_keys_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     run = new_run_dir(spark, "changed")
     seed = _table(spark, tables_dir, "bronze_projects").select(*bronze.BRONZE_COLUMNS)
     tables.create_table_if_missing(spark, seed, f"{run}/bronze_projects", "fiscal_year")
-    silver.refresh_silver(seed, f"{run}/silver", f"{run}/_staging", stamp)
+    silver.refresh_silver(seed, f"{run}/silver", f"{run}/_staging", stamp, parallelism=SILVER_PARALLELISM)
     return refresh.refresh_changed_keys(
-        _table(spark, tables_dir, "landing_lines"), f"{run}/bronze_projects", f"{run}/silver", f"{run}/_staging", stamp
+        _table(spark, tables_dir, "landing_lines"), f"{run}/bronze_projects", f"{run}/silver", f"{run}/_staging", stamp,
+        parallelism=SILVER_PARALLELISM,
     )
 
 
