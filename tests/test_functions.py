@@ -28,6 +28,7 @@ def _one(spark, values, expr, dtype="string"):
 
 
 def test_json_object_detection(spark):
+    # Made-up lines for the test, deliberately corrupted: truncated, BOM-prefixed, an error page.
     values = [
         '{"project_num":"x"}', ' {"a":1}\r', "", "   \t", "null", "[1]", '"s"',
         '{"a":[1,2', BOM + '{"a":1}', "<html>502</html>", '{"a":1} junk', None,

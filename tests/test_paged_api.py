@@ -11,6 +11,7 @@ from tidemark.sources.paged_api import Answer, page_slice, records, replay_pages
 
 
 def _page(n: int, total: int, start: int = 0) -> Answer:
+    """A made-up API page for the test."""
     return Answer(200, json.dumps({"meta": {"total": total}, "results": [{"appl_id": start + i} for i in range(n)]}))
 
 
