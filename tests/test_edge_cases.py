@@ -71,7 +71,7 @@ def test_two_subprojects_share_one_project_row(spark):
     assert projects.count() == 1
 
 
-def test_award_counts_once_per_publication_as_documented(spark):
+def test_award_counts_once_per_publication_row(spark):
     rec = {"project_num": "P1", "fiscal_year": 2024, "award_amount": 100,
            "principal_investigators": [{"profile_id": 7, "full_name": "Ada Q", "is_contact_pi": True}],
            "publications": [{"pmid": 1}, {"pmid": 2}, {"pmid": 3}]}

@@ -110,3 +110,14 @@ def test_named_files_and_sink_folders_load_the_same_raw_rows(spark):
     assert from_folders.count() == 3
     plan = read_landing_folders(spark, sink, [2024])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_sql_over_tables_binds_tables_and_parameters(spark, data_dir):
+    from tidemark.sources.tables import sql_over_tables
+
+    raw = spark.read.parquet(str(data_dir / "sf0.001" / "bronze_projects.parquet"))
+    result = sql_over_tables(
+        spark, {"raw": raw}, "SELECT count(*) AS n FROM {raw} WHERE fiscal_year = :year", {"year": 2024}
+    )
+    assert result.columns == ["n"]
+    assert result.first().n == raw.filter(F.col("fiscal_year") == 2024).count()

@@ -373,6 +373,13 @@ def projects_with_organization(spark: SparkSession, tables_dir: str, year: int =
     return analytics.projects_with_organization(s["silver_projects"], s["project_organizations"], year)
 
 
+def organization_funding_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per organisation and fiscal year: distinct projects, total and mean award, and the change
+    in total from the organisation's previous funded year."""
+    s = _silver(spark, tables_dir, ["project_organizations", "silver_projects"], as_of)
+    return analytics.organization_funding_trend(s["project_organizations"], s["silver_projects"])
+
+
 # ----------------------------------------------------------------- identifiers and gold
 
 

@@ -124,7 +124,7 @@ def grants_for_organization(
 def investigator_funding(personnel: DataFrame, fact: DataFrame, bridge_pubs: DataFrame) -> DataFrame:
     """Per investigator name over all years: distinct publications and total award.
 
-    The documented join matches on ``project_num`` alone, so an award repeats once per
+    The join matches on ``project_num`` alone (not the year), so an award repeats once per
     publication row and per matching year. The sum is computed from per-project aggregates
     (award sum x max(1, publication rows)) instead of materialising that product.
     """
