@@ -89,6 +89,16 @@ def test_ingest_rerun_changes_nothing_and_leaves_other_years(spark, data_dir):
     assert after_once == after_twice
 
 
+def test_rejects_are_recorded_once_across_reruns(spark, data_dir):
+    run = new_run_dir(spark, "test-rejects")
+    lines = spark.read.parquet(str(data_dir / "sf0.001" / "landing_lines.parquet"))
+    for _ in range(2):
+        ingest_lines(lines, f"{run}/bronze", f"{run}/_staging", AS_OF, rejects_path=f"{run}/rejects")
+    stored = spark.read.parquet(f"{run}/rejects")
+    assert stored.count() == bronze_rejects(lines).count()
+    assert stored.select("file_path", "line_number").distinct().count() == stored.count()
+
+
 def test_named_files_and_sink_folders_load_the_same_raw_rows(spark):
     from tidemark.plans.bronze import latest_lines
     from tidemark.sources.landing import landing_file_name, read_landing_folders

@@ -13,15 +13,24 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.json import object_string_member
 from tidemark.functions.paths import file_name_date, file_year
 from tidemark.operators.dedup import latest_per_key, newest_first
 from tidemark.operators.merge import merge_actions, upsert
-from tidemark.sources.tables import BRONZE_SCHEMA, merge_into_table, spread
+from tidemark.sources.tables import BRONZE_SCHEMA, merge_into_table, read_table, spread
 
 BRONZE_KEY = ("project_num", "fiscal_year")
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
+REJECTS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("line_number", T.IntegerType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
 
 
 def bronze_envelope(lines: DataFrame, as_of: datetime, keep_path: bool = False) -> DataFrame:
@@ -171,6 +180,10 @@ def ingest_lines(
             rejects = classified.filter(F.col("reason").isNotNull()).select(
                 "file_path", "line_number", F.col("data_object").alias("value"), "reason"
             )
-            rejects.write.mode("append").option("compression", "zstd").parquet(rejects_path)
+            # Lines already recorded by an earlier run are not appended again, so a rerun
+            # leaves the rejects table as it is.
+            known = read_table(lines.sparkSession, rejects_path, REJECTS_SCHEMA).select("file_path", "line_number")
+            fresh = rejects.join(known, ["file_path", "line_number"], "left_anti")
+            fresh.write.mode("append").option("compression", "zstd").parquet(rejects_path)
     finally:
         classified.unpersist()
