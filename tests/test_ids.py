@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
@@ -55,3 +57,18 @@ def test_numbers_wider_than_13_digits_raise(spark):
     staging = new_run_dir(spark, "test-ids")
     with pytest.raises((PySparkException, Py4JJavaError)):
         assign_ids(keys, ["project_num", "fiscal_year"], 9_999_999_999_999, "RGL", "GR", AS_OF, staging).collect()
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    keys=st.lists(st.tuples(st.text("ABC01", min_size=1, max_size=4), st.integers(2016, 2025)), min_size=1, max_size=40, unique=True),
+    parts=st.integers(1, 6),
+    start=st.integers(0, 1000),
+)
+def test_numbering_is_gapless_in_key_order_for_any_partitioning(spark, keys, parts, start):
+    df = spark.createDataFrame(keys, "project_num string, fiscal_year int").repartition(parts)
+    staging = new_run_dir(spark, "test-ids")
+    got = assign_ids(df, ["project_num", "fiscal_year"], start, "RGL", "GR", AS_OF, staging, buckets=parts).collect()
+    numbered = sorted((r.id_number, r.project_num, r.fiscal_year) for r in got)
+    assert [n for n, _, _ in numbered] == list(range(start + 1, start + 1 + len(keys)))
+    assert [(p, y) for _, p, y in numbered] == sorted(keys)
