@@ -70,7 +70,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, as ``--py-files`` would.
 
     Needed only by steps that run Python on executors (the paged API source and its replay).
-    The package is zipped once per Spark application and added with ``addPyFile``.
+    When the work folder is a file-system path the package is zipped there once per Spark
+    application and added with ``addPyFile``; with a remote work folder the package is
+    expected to be deployed with the application.
     """
     import os
     import zipfile
@@ -80,14 +82,11 @@ def ship_package(spark: SparkSession) -> None:
         return
     root = os.path.dirname(os.path.abspath(__file__))
     shared = work_root(spark)
-    if shared.startswith("file:") or "://" not in shared:
-        folder = shared[len("file:"):] if shared.startswith("file:") else shared
-    else:
-        # addPyFile ships the archive from the driver, so a driver-side file serves when
-        # the shared folder is on a remote filesystem.
-        import tempfile
-
-        folder = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
+    if "://" in shared and not shared.startswith("file:"):
+        # A cluster with a remote work folder: deploy the package with the application
+        # (--py-files or an installed wheel), as any Spark dependency.
+        return
+    folder = shared[len("file:"):] if shared.startswith("file:") else shared
     local = f"{folder}/tidemark-pyfiles-{uuid.uuid4().hex[:12]}.zip"
     os.makedirs(folder, exist_ok=True)
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as archive:
