@@ -549,8 +549,12 @@ def grants_for_organization(spark: SparkSession, tables_dir: str, year: int = 20
 
 def investigator_funding(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Per investigator name over all years: distinct publications and total award."""
-    star = _Star(spark, tables_dir, as_of)
-    return gold.investigator_funding(star.table("dim_personnel"), star.table("fact_funding"), star.table("bridge_publications"))
+    s = _silver(spark, tables_dir, ["silver_investigators", "silver_program_officers", "silver_projects", "silver_publications"], as_of)
+    personnel = gold.dim_personnel(s["silver_investigators"], s["silver_program_officers"])
+    # The fact and the publication bridge hold one row per silver project and publication row;
+    # this query uses none of their identifiers, so the silver tables serve directly and no
+    # identifiers are issued.
+    return gold.investigator_funding(personnel, s["silver_projects"], s["silver_publications"])
 
 
 # ------------------------------------------------------------------- silver maintenance
