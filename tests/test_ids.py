@@ -72,3 +72,20 @@ def test_numbering_is_gapless_in_key_order_for_any_partitioning(spark, keys, par
     numbered = sorted((r.id_number, r.project_num, r.fiscal_year) for r in got)
     assert [n for n, _, _ in numbered] == list(range(start + 1, start + 1 + len(keys)))
     assert [(p, y) for _, p, y in numbered] == sorted(keys)
+
+
+def test_registry_table_carries_the_counter_between_runs(spark):
+    from tidemark.operators.ids import append_new_ids
+
+    run = new_run_dir(spark, "test-registry")
+    path = f"{run}/registry"
+    spark.createDataFrame([("x", 41, "GR", "P0", 2024, AS_OF)], REGISTRY).write.parquet(path)
+    first = spark.createDataFrame([("P0", 2024), ("P1", 2024)], "project_num string, fiscal_year int")
+    appended = append_new_ids(path, first, ["project_num", "fiscal_year"], "RGL", "GR", AS_OF, f"{run}/s", REGISTRY)
+    assert [(r.project_num, r.id_number) for r in appended.collect()] == [("P1", 42)]
+    second = spark.createDataFrame([("P1", 2024), ("P2", 2024)], "project_num string, fiscal_year int")
+    again = append_new_ids(path, second, ["project_num", "fiscal_year"], "RGL", "GR", AS_OF, f"{run}/s", REGISTRY)
+    assert [(r.project_num, r.id_number) for r in again.collect()] == [("P2", 43)]
+    rerun = append_new_ids(path, second, ["project_num", "fiscal_year"], "RGL", "GR", AS_OF, f"{run}/s", REGISTRY)
+    assert rerun.count() == 0
+    assert spark.read.parquet(path).count() == 3

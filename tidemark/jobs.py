@@ -406,11 +406,23 @@ def _issued_registry(spark: SparkSession, tables_dir: str, projects: DataFrame,
     return tables.stage(issued, f"{run}/_staging")
 
 
+REGISTRY_SCHEMA = (
+    "issued_id string, id_number bigint, id_prefix string, project_num string, fiscal_year int, issued_at timestamp"
+)
+
+
 def grant_id_issue(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The identifier registry with new identifiers appended for unregistered grant keys."""
+    """Copy the identifier registry into a lake table, append identifiers for unregistered
+    grant keys to it and return the table afterwards."""
     stamp = resolve_as_of(spark, as_of)
     projects = _silver(spark, tables_dir, ["silver_projects"], stamp)["silver_projects"]
-    return _issued_registry(spark, tables_dir, projects, stamp, new_run_dir(spark, "ids"))
+    run = new_run_dir(spark, "ids")
+    registry_path = f"{run}/id_registry"
+    tables.create_table_if_missing(spark, _table(spark, tables_dir, "id_registry"), registry_path, None)
+    ids.append_new_ids(
+        registry_path, _grant_keys(projects), PK, GRANT_NAMESPACE, GRANT_PREFIX, stamp, f"{run}/_staging", REGISTRY_SCHEMA
+    )
+    return tables.read_table(spark, registry_path, T.StructType.fromDDL(REGISTRY_SCHEMA))
 
 
 class _Star:

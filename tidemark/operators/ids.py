@@ -15,8 +15,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.sources.tables import stage
+from tidemark.sources.tables import read_table, stage
 
 # Numbers at or above this value are a reserved test range and never count as issued.
 RESERVED_FROM = 100_000_000_000
@@ -96,3 +97,27 @@ def issue_ids(
         F.lit(as_of).cast("timestamp").alias("issued_at"),
     )
     return registry.select(*new_rows.columns).unionByName(new_rows)
+
+
+def append_new_ids(
+    registry_path: str,
+    keys: DataFrame,
+    key_columns: Sequence[str],
+    namespace: str,
+    prefix: str,
+    as_of: datetime,
+    staging_dir: str,
+    registry_schema: str,
+) -> DataFrame:
+    """Append identifiers for unregistered keys to the registry table at ``registry_path``.
+
+    The counter is carried by the table itself: each run reads the high-water mark from the
+    registry, so numbers continue across runs and a rerun appends nothing. Returns the rows
+    appended.
+    """
+    spark = keys.sparkSession
+    registry = read_table(spark, registry_path, T.StructType.fromDDL(registry_schema))
+    issued = issue_ids(registry, keys, key_columns, namespace, prefix, as_of, staging_dir)
+    new_rows = stage(issued.join(registry.select("issued_id"), "issued_id", "left_anti"), staging_dir)
+    new_rows.write.mode("append").option("compression", "zstd").parquet(registry_path)
+    return new_rows
