@@ -153,3 +153,20 @@ def test_refresh_stops_at_the_first_failing_table(spark):
 
     assert table_exists(spark, f"{run}/silver/silver_projects")
     assert not table_exists(spark, f"{run}/silver/project_organizations")
+
+
+def test_silver_refresh_rerun_changes_nothing(spark, data_dir):
+    import datetime as _dt
+
+    run = new_run_dir(spark, "test-silver-rerun")
+    raw = spark.read.parquet(str(data_dir / "sf0.001" / "bronze_projects.parquet"))
+    names = ["silver_projects", "silver_organizations", "silver_publications"]
+    refresh_silver(raw, f"{run}/silver", f"{run}/_staging", AS_OF, names)
+
+    def snapshot():
+        return {n: sorted(map(tuple, spark.read.parquet(f"{run}/silver/{n}").collect()), key=repr) for n in names}
+
+    before = snapshot()
+    later = AS_OF + _dt.timedelta(days=7)
+    refresh_silver(raw, f"{run}/silver", f"{run}/_staging", later, names, parallelism=3)
+    assert snapshot() == before
