@@ -380,6 +380,13 @@ def organization_funding_trend(spark: SparkSession, tables_dir: str, as_of=None)
     return analytics.organization_funding_trend(s["project_organizations"], s["silver_projects"])
 
 
+def agency_funding_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per administering institute and fiscal year: distinct projects, total and mean award, and
+    the change in total from the institute's previous funded year."""
+    s = _silver(spark, tables_dir, ["silver_admin_agencies", "silver_projects"], as_of)
+    return analytics.agency_funding_trend(s["silver_admin_agencies"], s["silver_projects"])
+
+
 # ----------------------------------------------------------------- identifiers and gold
 
 
