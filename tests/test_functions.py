@@ -31,10 +31,11 @@ def test_json_object_detection(spark):
     # Made-up lines for the test, deliberately corrupted: truncated, BOM-prefixed, an error page.
     values = [
         '{"project_num":"x"}', ' {"a":1}\r', "", "   \t", "null", "[1]", '"s"',
-        '{"a":[1,2', BOM + '{"a":1}', "<html>502</html>", '{"a":1} junk', None,
+        '{"a":[1,2', BOM + '{"a":1}', "<html>502</html>", '{"a":1} junk', None, "{}{}", '{"a":1}, {"b":2}',
+        '{"a":1,"a":2}',
     ]
     got = _one(spark, values, is_json_object)
-    assert got == [True, True, False, False, False, False, False, False, False, False, False, False]
+    assert got == [True, True, False, False, False, False, False, False, False, False, False, False, False, False, True]
 
 
 def test_project_num_must_be_a_json_string(spark):

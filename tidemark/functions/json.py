@@ -14,38 +14,34 @@ from pyspark.sql import functions as F
 JSON_WHITESPACE = " \t\n\r"
 
 
-_CORRUPT = "__corrupt_record"
+def _bracketed(text: Column) -> Column:
+    # Wrapped in a JSON array, text holding anything after its first value no longer parses:
+    # the array parser requires "," or "]" right after each element.
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
-def _probe(text: Column, member: str | None = None) -> Column:
-    """One streaming parse of ``text``: the optional member as a variant, plus the raw text in
-    a corrupt-record field when the text is not well-formed JSON."""
-    fields = f"`{member}` variant, `{_CORRUPT}` string" if member else f"`{_CORRUPT}` string"
-    return F.from_json(text, fields, {"columnNameOfCorruptRecord": _CORRUPT})
-
-
-def _well_formed_object(text: Column, probe: Column) -> Column:
+def _shaped(text: Column) -> Column:
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.coalesce(shaped & probe.isNotNull() & probe.getField(_CORRUPT).isNull(), F.lit(False))
+    return trimmed.startswith("{") & trimmed.endswith("}")
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one JSON object, with only JSON white space around it.
+    """True when ``text`` is exactly one JSON object, with only JSON white space around it.
 
-    The parser flags truncated or otherwise malformed text; the brace test rejects non-object
-    roots, a leading byte-order mark and text trailing the object.
-    """
-    return _well_formed_object(text, _probe(text))
+    One streaming pass over ``[text]``: truncated or malformed text, a byte-order mark and
+    anything after the object (a second object, stray text) fail to parse; the brace test
+    rejects non-object values."""
+    one_value = F.json_array_length(_bracketed(text)) == 1
+    return F.coalesce(_shaped(text) & one_value, F.lit(False))
 
 
 def object_string_member(text: Column, name: str) -> tuple[Column, Column]:
-    """``(is_object, value)`` from a single parse: whether ``text`` is one JSON object, and its
-    member ``name`` when that is a JSON string (else null). Use both in one projection so
-    Catalyst evaluates the shared parse once."""
-    probe = _probe(text, name)
-    is_object = _well_formed_object(text, probe)
-    value = probe.getField(name)
+    """``(is_object, value)`` from a single parse: whether ``text`` is exactly one JSON object,
+    and its member ``name`` when that is a JSON string (else null). Use both in one
+    projection so Catalyst evaluates the shared parse once."""
+    parsed = F.from_json(_bracketed(text), f"array<struct<`{name}`: variant>>")
+    is_object = F.coalesce(_shaped(text) & parsed.isNotNull() & (F.size(parsed) == 1), F.lit(False))
+    value = F.try_element_at(parsed, F.lit(1)).getField(name)
     member = F.when(is_object & (F.schema_of_variant(value) == "STRING"), F.variant_get(value, "$", "string"))
     return is_object, member
 
