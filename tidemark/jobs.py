@@ -387,6 +387,13 @@ def agency_funding_trend(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     return analytics.agency_funding_trend(s["silver_admin_agencies"], s["silver_projects"])
 
 
+def term_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per research term and fiscal year: distinct projects, their total award, and the change in
+    projects from the term's previous year."""
+    s = _silver(spark, tables_dir, ["silver_terms", "silver_projects"], as_of)
+    return analytics.term_trend(s["silver_terms"], s["silver_projects"])
+
+
 # ----------------------------------------------------------------- identifiers and gold
 
 
