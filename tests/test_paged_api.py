@@ -153,3 +153,11 @@ def test_http_request_payload_carries_year_criteria_and_fields():
     assert t.payload(500) == {"criteria": {"fiscal_years": [2024], "agencies": ["A"]}, "offset": 500,
                               "limit": 500, "include_fields": ["ApplId"]}
     assert "include_fields" not in HttpTransport("http://api.invalid", 2024, {}, None).payload(0)
+
+
+def test_data_source_registers_with_its_schema(spark):
+    from tidemark.sources.paged_api import PAGE_ROW_FIELDS, PagedApiDataSource
+
+    spark.dataSource.register(PagedApiDataSource)
+    reader = spark.read.format("paged_grant_api").options(url="http://api.invalid/search", years="2024")
+    assert reader.load().columns == PAGE_ROW_FIELDS
