@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.language_id import fit_languages, identify_languages
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.sharding import shard_documents
+from tidemark.llm.simhash import simhash_groups
 from tidemark.sources.tables import read_source_table
 
 
@@ -21,3 +23,17 @@ def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, none above 64 MiB of text."""
     sharded = shard_documents(read_source_table(spark, tables_dir, "documents"))
     return sharded.select("doc_id", F.octet_length("text").alias("bytes"), "shard", "shard_depth", "shard_bytes")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash_groups(read_source_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the documents is held out from learning."""
+    docs = read_source_table(spark, tables_dir, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    )
+    model = fit_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")

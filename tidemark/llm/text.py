@@ -7,8 +7,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import work_root
-
 # A word is a run of characters other than the six ASCII white-space characters. Python's
 # bytes.split() without arguments cuts UTF-8 text at exactly the same places.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,13 +22,6 @@ def null_safe_key(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's checkpoint folder, so later reads neither
-    recompute it nor depend on an executor that may be lost."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def prefix_sums(
     df: DataFrame, group: str, block: Sequence[str], order: Sequence[Column], values: dict[str, Column]
 ) -> DataFrame:
