@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.language_id import fit_languages, identify_languages
+from tidemark.llm.language_model import score_texts
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.sharding import shard_documents
 from tidemark.llm.simhash import simhash_groups
@@ -37,3 +38,11 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     model = fit_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probabilities of every document; a tenth of the documents is held out from learning."""
+    docs = read_source_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0).alias("held_out")
+    )
+    return score_texts(docs, docs.where(~F.col("held_out")))
