@@ -17,9 +17,9 @@ from tidemark.session import saved, ship_package
 
 END = b"\n"
 DEPTH = 5  # bytes of context
-DISCOUNT, STRENGTH = 0.75, 1.0
+DISCOUNT, STRENGTH = 0.65, 0.5
 BURN_IN, SAMPLES = 2, 4
-RESTAURANT_BITS = 18
+RESTAURANT_BITS = 20
 GROUP_BYTES = 2 << 20
 PRIMES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -39,9 +39,11 @@ def letter_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     lines = [b" ".join(t[:-1]) + END for t in texts]
     padding = END * DEPTH
     letters = np.frombuffer(padding + padding.join(lines), np.uint8).astype(np.int64)
-    two = letters[:-1] << 8 | letters[1:]
-    four = two[:-2] << 16 | two[2:]
-    grams = four[:-2] << 16 | two[4:]
+    size = len(letters) - DEPTH
+    grams = letters[:size].copy()
+    for after in range(1, DEPTH + 1):
+        grams <<= 8
+        grams |= letters[after : after + size]
     lengths = np.array([len(x) for x in lines])
     starts = np.cumsum(lengths + DEPTH) - lengths - DEPTH
     return np.concatenate([grams[s : s + n] for s, n in zip(starts, lengths)]), np.cumsum(lengths) - lengths
