@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import in_groups
+from tidemark.llm.text import in_groups, summed
 from tidemark.session import saved, ship_package
 
 END = b"\n"
@@ -49,18 +49,6 @@ def letter_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([grams[s : s + n] for s, n in zip(starts, lengths)]), np.cumsum(lengths) - lengths
 
 
-def summed(keys: np.ndarray, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order with the sum of their values, or with their count."""
-    if values is None:
-        keys = np.sort(keys)
-    else:
-        order = np.argsort(keys)
-        keys, values = keys[order], values[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-    counts = np.diff(np.r_[first, len(keys)]) if values is None else np.add.reduceat(values, first) if len(keys) else values
-    return keys[first], counts
-
-
 def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of tokens (kind 0) and letter grams (kind 1), merged within the partition."""
     held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {0: [], 1: []}

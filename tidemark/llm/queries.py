@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.language_id import fit_languages, identify_languages
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.mixing import mix_sources
+from tidemark.llm.personal_data import KINDS, find_personal_data, span_list
+from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.sharding import shard_documents
 from tidemark.llm.simhash import simhash_groups
 from tidemark.sources.tables import read_source_table
@@ -46,3 +48,17 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "text", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0).alias("held_out")
     )
     return score_texts(docs, docs.where(~F.col("held_out")))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document, and how many of them match exact patterns."""
+    found = find_personal_data(read_source_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kinds = F.transform("exact", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("exact")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier passages of 20 words, and what is left."""
+    kept = remove_repeats(read_source_table(spark, tables_dir, "documents").select("doc_id", "text"), window_words=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
