@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.decontamination import find_leaks
 from tidemark.llm.language_id import fit_languages, identify_languages
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.mixing import mix_sources
@@ -62,3 +63,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document repeat earlier passages of 20 words, and what is left."""
     kept = remove_repeats(read_source_table(spark, tables_dir, "documents").select("doc_id", "text"), window_words=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, exactly or paraphrased: a row per pair."""
+    docs, benchmark = (read_source_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return find_leaks(docs.select("doc_id", "text"), benchmark).select("doc_id", F.inline("leaks"))
