@@ -22,21 +22,21 @@ DIMENSIONS = 128
 STEP_WORDS = 32  # passages are runs of one and of two steps
 ITEMS_PER_BLOCK = 20_000
 GROUP_BYTES = 1 << 20
-MIN_COSINE, MIN_COVERED, MIN_ANSWER = 0.45, 0.7, 0.6
+MIN_COSINE, MIN_COVERED, MIN_ANSWER = 0.5, 0.7, 0.6
 LEAKS = "array<struct<item_id:long,cosine:double,covered:double>>"
 # ASCII signs other than letters and digits part words, so punctuation makes no difference.
 SIGNS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().translate(SIGNS).split()
+def words_of(text: str) -> list[bytes]:
+    return text.lower().encode("utf-8", "replace").translate(SIGNS).split()
 
 
 def feature_ids(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).astype(np.int64) & FEATURES - 1
 
 
-def split_steps(texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
+def split_steps(texts: list[str]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
     """Words per text, features of all words, where each step starts, and the text of each step."""
     split = [words_of(t) for t in texts]
     sizes = np.array([len(w) for w in split])
@@ -67,8 +67,8 @@ def covered(wanted: list[bytes], region: list[bytes]) -> float:
 
 def answer_of(text: str) -> list[bytes]:
     """An item's answer: its last sentence of three words or more, else all of it."""
-    sentences = [words_of(s.encode()) for s in re.split(r"(?<=[.!?])\s+", text)]
-    return next((s for s in reversed(sentences) if len(s) >= 3), words_of(text.encode()))
+    sentences = [words_of(s) for s in re.split(r"(?<=[.!?])\s+", text)]
+    return next((s for s in reversed(sentences) if len(s) >= 3), words_of(text))
 
 
 @dataclass
@@ -81,12 +81,21 @@ class LatentIndex:
     items: list[list[bytes]]
     answers: list[list[bytes]]
 
-    def leaks(self, texts: list[bytes]) -> list[list[tuple[int, float, float]]]:
+    def step_vectors(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Sum of the projected words of each step, a place in the step at a time."""
+        sizes = np.diff(np.r_[starts, len(features)])
+        sums = self.projection[features[starts]]
+        for place in range(1, STEP_WORDS):
+            whole = np.flatnonzero(sizes > place)
+            sums[whole] += self.projection[features[starts[whole] + place]]
+        return sums
+
+    def leaks(self, texts: list[str]) -> list[list[tuple[int, float, float]]]:
         """Per text the items found in it: (id, cosine, share of the item's words in order)."""
         found: list[dict[int, tuple[float, float]]] = [{} for _ in texts]
         split, features, starts, text = split_steps(texts)
         if len(starts) and self.ids:
-            single = np.add.reduceat(self.projection[features], starts)
+            single = self.step_vectors(features, starts)
             double = single.copy()
             double[:-1] += np.where((text[1:] == text[:-1])[:, None], single[1:], 0)
             cosines = np.zeros((len(starts), len(self.ids)), np.float32)
@@ -98,6 +107,9 @@ class LatentIndex:
                 words, wanted, own = split[text[step]], self.items[item], found[text[step]]
                 at = (step - first[text[step]]) * STEP_WORDS
                 region = words[max(0, at - len(wanted)) : at + 2 * STEP_WORDS + len(wanted)]
+                # No order of words can keep more of the item than the words that are there.
+                if sum(map(set(region).__contains__, wanted)) < MIN_COVERED * len(wanted):
+                    continue
                 share = covered(wanted, region)
                 if share >= MIN_COVERED and covered(self.answers[item], region) >= MIN_ANSWER:
                     best = own.get(self.ids[item], (0.0, 0.0))
@@ -111,7 +123,7 @@ def passage_frequencies(docs: DataFrame, text: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(FEATURES + 1, np.int64)
         for batch in batches:
-            texts = [t or b"" for t in batch.column(0).to_pylist()]
+            texts = [t or "" for t in batch.column(0).to_pylist()]
             for a, b in in_groups(texts, GROUP_BYTES):
                 _, features, starts, _ = split_steps(texts[a:b])
                 step = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(features)]))
@@ -120,7 +132,7 @@ def passage_frequencies(docs: DataFrame, text: str) -> np.ndarray:
                 totals[-1] += len(starts)
         yield pa.RecordBatch.from_pydict({"feature": np.arange(FEATURES + 1), "n": totals})
 
-    counted = docs.select(F.col(text).cast("binary")).mapInArrow(count, "feature long, n long")
+    counted = docs.select(text).mapInArrow(count, "feature long, n long")
     table = counted.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(FEATURES + 1)
     totals[table["feature"].to_numpy()] = table["n"].to_numpy()
@@ -151,7 +163,7 @@ def latent_space(items: DataFrame, idf: np.ndarray, rounds: int = 3) -> np.ndarr
             yield pa.RecordBatch.from_pydict({"feature": rows, "row": [product[r].tobytes() for r in rows]})
 
         total = np.random.default_rng(1).standard_normal((FEATURES, DIMENSIONS), np.float32) * np.float32(1e-6)
-        for part in items.select(F.col("text").cast("binary")).coalesce(8).mapInArrow(multiply, "feature long, row binary").toLocalIterator():
+        for part in items.select("text").coalesce(8).mapInArrow(multiply, "feature long, row binary").toLocalIterator():
             total[part["feature"]] += np.frombuffer(part["row"], np.float32)
         basis = np.linalg.qr(total)[0]
         shared.destroy()
@@ -161,7 +173,7 @@ def latent_space(items: DataFrame, idf: np.ndarray, rounds: int = 3) -> np.ndarr
 def searcher(shared: Broadcast[LatentIndex]):
     @F.pandas_udf(LEAKS)
     def search(texts: pd.Series) -> pd.Series:
-        texts = [t or b"" for t in texts]
+        texts = [t or "" for t in texts]
         found = [x for a, b in in_groups(texts, GROUP_BYTES) for x in shared.value.leaks(texts[a:b])]
         return pd.Series([[{"item_id": i, "cosine": c, "covered": s} for i, c, s in x] for x in found], dtype=object)
 
@@ -190,12 +202,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         projection = latent_space(part, idf) * idf[:, None]
-        rows = [r for r in part.orderBy("item_id", "text").collect() if words_of(r["text"].encode())]
-        wanted = [words_of(r["text"].encode()) for r in rows]
+        rows = [r for r in part.orderBy("item_id", "text").collect() if words_of(r["text"])]
+        wanted = [words_of(r["text"]) for r in rows]
         vectors = np.array([projection[feature_ids(w)].sum(axis=0) for w in wanted], np.float32).reshape(-1, DIMENSIONS)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
         index = LatentIndex(projection, vectors, [r["item_id"] for r in rows], wanted, [answer_of(r["text"]) for r in rows])
         shared = spark.sparkContext.broadcast(index)
 
-        leaks = F.concat(leaks, searcher(shared)(F.col(text).cast("binary")))
+        leaks = F.concat(leaks, searcher(shared)(F.col(text)))
     return docs.drop("leaks").withColumn("leaks", leaks)

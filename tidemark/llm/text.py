@@ -47,8 +47,8 @@ def prefix_sums(
     return summed.drop(*[f"_{part}_{k}" for k in values for part in ("value", "before")])
 
 
-def in_groups(texts: Iterable[bytes], size: int) -> Iterator[tuple[int, int]]:
-    """Cut a sequence of texts into runs of about ``size`` bytes: (start, end) indexes."""
+def in_groups(texts: Iterable[bytes | str], size: int) -> Iterator[tuple[int, int]]:
+    """Cut a sequence of texts into runs of about ``size`` bytes or characters: (start, end) indexes."""
     start = end = total = 0
     for end, text in enumerate(texts, 1):
         total += len(text)
