@@ -86,3 +86,18 @@ def test_file_name_facts(spark):
     assert _one(spark, paths, file_year) == [2024, 2016, 2024, 2016]
     assert _one(spark, paths, file_name_date) == [dt.date(2025, 6, 1), None, None, None]
     assert _one(spark, paths, partition_path_date) == [None, dt.date(2026, 2, 22), None, None]
+
+
+def test_one_rule_for_json_objects(spark):
+    """Invented lines that lenient parsers take for objects, and odd ones that are objects."""
+    from tidemark.functions.json import is_json_object, object_string_member
+    from tidemark.operators.profile import json_records
+
+    broken = ["{'k': 'v'}", '{"k": "v", "a": NaN}', '{"k": "v"}]x}', '{"k": "v"}{"b": 2}', '{"k": "a\tb"}', '{"k": "v"},{"k": "v"}', "null", ""]
+    valid = ['{"k": "v", "a": 1, "a": 2}', ' {"k": "v"}\r', "{}"]
+    lines = spark.createDataFrame([(t,) for t in broken + valid], "data_object string")
+    is_object, value = object_string_member(F.col("data_object"), "k")
+    found = lines.select("data_object", is_json_object(F.col("data_object")).alias("a"), is_object.alias("b"), value.alias("v")).collect()
+    assert {r.data_object for r in found if r.a} == {r.data_object for r in found if r.b} == set(valid)
+    assert [r.v for r in found if r.b] == ["v", "v", None]
+    assert json_records(lines.where("data_object not like '%\"a\": 1, \"a\"%'")).count() == 2

@@ -14,33 +14,30 @@ from pyspark.sql import functions as F
 JSON_WHITESPACE = " \t\n\r"
 
 
-def _bracketed(text: Column) -> Column:
-    # Wrapped in a JSON array, text holding anything after its first value no longer parses:
-    # the array parser requires "," or "]" right after each element.
-    return F.concat(F.lit("["), text, F.lit("]"))
-
-
-def _shaped(text: Column) -> Column:
-    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+# What JSON itself does not allow, but Spark's parser does unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object, with only JSON white space around it.
-
-    One streaming pass over ``[text]``: truncated or malformed text, a byte-order mark and
-    anything after the object (a second object, stray text) fail to parse; the brace test
-    rejects non-object values."""
-    one_value = F.json_array_length(_bracketed(text)) == 1
-    return F.coalesce(_shaped(text) & one_value, F.lit(False))
+    """True when ``text`` is exactly one JSON object, with only JSON white space around it."""
+    return object_string_member(text, "_")[0]
 
 
 def object_string_member(text: Column, name: str) -> tuple[Column, Column]:
     """``(is_object, value)`` from a single parse: whether ``text`` is exactly one JSON object,
     and its member ``name`` when that is a JSON string (else null). Use both in one
-    projection so Catalyst evaluates the shared parse once."""
-    parsed = F.from_json(_bracketed(text), f"array<struct<`{name}`: variant>>")
-    is_object = F.coalesce(_shaped(text) & parsed.isNotNull() & (F.size(parsed) == 1), F.lit(False))
+    projection so Catalyst evaluates the shared parse once.
+
+    The text is parsed as the first of two array elements, and the second holds its hash.
+    Text that ends early, goes on after the object or closes the array itself can't be
+    followed by that element, and the brace test rejects values other than objects."""
+    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
+    digest = F.md5(text)
+    followed = F.concat(F.lit("["), text, F.lit(f',{{"{name}":"'), digest, F.lit('"}]'))
+    parsed = F.from_json(followed, f"array<struct<`{name}`: variant>>", STRICT)
+    last = F.variant_get(F.try_element_at(parsed, F.lit(2)).getField(name), "$", "string")
+    one_object = trimmed.startswith("{") & trimmed.endswith("}") & (F.size(parsed) == 2) & (last == digest)
+    is_object = F.coalesce(one_object, F.lit(False))
     value = F.try_element_at(parsed, F.lit(1)).getField(name)
     member = F.when(is_object & (F.schema_of_variant(value) == "STRING"), F.variant_get(value, "$", "string"))
     return is_object, member

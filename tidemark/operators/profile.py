@@ -13,17 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import JSON_WHITESPACE, json_type_name
+from tidemark.functions.json import is_json_object, json_type_name
 
 
 def json_records(df: DataFrame, column: str = "data_object") -> DataFrame:
     """``record`` (variant) for every row whose ``column`` is one JSON object, duplicates kept.
 
-    The variant parse itself rejects malformed text, so together with the brace check on the
-    trimmed text each payload is parsed once."""
-    trimmed = F.btrim(F.col(column), F.lit(JSON_WHITESPACE))
-    shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    return df.filter(shaped).select(F.try_parse_json(F.col(column)).alias("record")).filter(F.col("record").isNotNull())
+    A record that repeats a member name is left out: a variant can't hold it."""
+    objects = df.filter(is_json_object(F.col(column)))
+    return objects.select(F.try_parse_json(F.col(column)).alias("record")).filter(F.col("record").isNotNull())
 
 
 def _members(value) -> "F.Column":
