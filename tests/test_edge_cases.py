@@ -170,3 +170,16 @@ def test_silver_refresh_rerun_changes_nothing(spark, data_dir):
     later = AS_OF + _dt.timedelta(days=7)
     refresh_silver(raw, f"{run}/silver", f"{run}/_staging", later, names, parallelism=3)
     assert snapshot() == before
+
+
+def test_list_elements_are_typed_one_by_one(spark):
+    """An invented record whose lists hold elements of other types between good ones."""
+    from datetime import date, datetime, timezone
+
+    from tidemark.plans.normalize import build_table
+
+    payload = '{"project_num": "P1", "fiscal_year": 2024, "publications": [{"pmid": 1}, "x", 7, null, {"pmid": 2}], "terms": ["a", 5, {"z": 1}, null, "b"]}'
+    raw = spark.createDataFrame([("P1", 2024, payload, date(2026, 1, 4))], "project_num string, fiscal_year int, data_object string, source_date date")
+    as_of = datetime(2026, 7, 5, tzinfo=timezone.utc)
+    assert sorted(r.pmid for r in build_table(raw, "silver_publications", as_of).collect()) == [1, 2]
+    assert sorted(r.term_text for r in build_table(raw, "silver_terms", as_of).collect()) == ["a", "b"]

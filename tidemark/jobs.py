@@ -189,11 +189,13 @@ def struct_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def array_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per publication with an integer pmid, repeats kept, carrying the project key."""
-    schema = "project_num string, fiscal_year int, publications array<struct<pmid: bigint, pmc_id: string>>"
-    rec = F.from_json("data_object", schema).alias("rec")
+    # Elements are typed one by one: one that is no object must not null the whole list.
+    rec = F.from_json("data_object", "project_num string, fiscal_year int, publications array<string>").alias("rec")
+    publication = F.from_json("element", "pmid bigint, pmc_id string").alias("p")
     return (
         _object_payloads(spark, tables_dir).select(rec)
-        .select("rec.project_num", "rec.fiscal_year", F.explode("rec.publications").alias("p"))
+        .select("rec.project_num", "rec.fiscal_year", F.explode("rec.publications").alias("element"))
+        .select("project_num", "fiscal_year", publication)
         .select("project_num", "fiscal_year", "p.pmid", "p.pmc_id")
         .filter(F.col("pmid").isNotNull())
     )

@@ -160,7 +160,10 @@ def lookup(names: Iterable[str] | None) -> list[TableSpec]:
 
 
 def parse_schema(specs: Sequence[TableSpec], extra_members: Sequence[str] = ()) -> T.StructType:
-    """The smallest record schema that serves every spec, plus extra text members."""
+    """The smallest record schema that serves every spec, plus extra text members.
+
+    List elements stay untyped here: an element of another type would null its whole list.
+    ``table_rows`` types them one by one."""
     top: dict[str, T.DataType] = {"project_num": T.StringType(), "fiscal_year": T.IntegerType()}
     nested: dict[str, dict[str, T.DataType]] = {}
     shapes: dict[str, str] = {}
@@ -179,9 +182,13 @@ def parse_schema(specs: Sequence[TableSpec], extra_members: Sequence[str] = ())
         top.setdefault(member, T.StringType())
     fields = [T.StructField(name, dtype) for name, dtype in top.items()]
     for name, shape in shapes.items():
-        if shape == "values":
-            fields.append(T.StructField(name, T.ArrayType(T.StringType())))
-            continue
-        element = T.StructType([T.StructField(m, t) for m, t in nested[name].items()])
-        fields.append(T.StructField(name, element if shape == "object" else T.ArrayType(element)))
+        if shape == "object":
+            fields.append(T.StructField(name, T.StructType([T.StructField(m, t) for m, t in nested[name].items()])))
+        else:
+            fields.append(T.StructField(name, T.ArrayType(T.VariantType() if shape == "values" else T.StringType())))
     return T.StructType(fields)
+
+
+def element_schema(spec: TableSpec) -> T.StructType:
+    """The members that a spec takes from each object of its list."""
+    return T.StructType([T.StructField(f.member, _TYPES[f.dtype]) for f in spec.fields])

@@ -24,8 +24,7 @@ from tidemark.functions.dates import leading_iso_date
 from tidemark.functions.json import is_json_object
 from tidemark.functions.keys import org_key
 from tidemark.operators.dedup import latest_per_key, newest_first
-from tidemark.plans.grant_model import PROJECT_KEY, TableSpec, lookup, parse_schema
-from tidemark.sources.tables import spread
+from tidemark.plans.grant_model import PROJECT_KEY, TableSpec, element_schema, lookup, parse_schema
 
 
 def object_payloads(bronze: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def parse_payloads(
 ) -> DataFrame:
     """Steps 1-3: ``(source_date, rec)`` with ``rec`` the typed record struct."""
     schema = parse_schema(specs, extra_members)
-    deduped = newest_payloads(object_payloads(spread(bronze)))
+    deduped = newest_payloads(object_payloads(bronze))
     return deduped.select("source_date", F.from_json("data_object", schema).alias("rec"))
 
 
@@ -70,7 +69,13 @@ def table_rows(parsed: DataFrame, spec: TableSpec, as_of: datetime, carry: Seque
     rec = F.col("rec")
     base = parsed
     if spec.shape in ("list", "values"):
-        base = parsed.select("source_date", "rec", F.explode(rec.getField(spec.nested)).alias("item"))
+        base = parsed.select("source_date", "rec", F.explode(rec.getField(spec.nested)).alias("element"))
+        element = F.col("element")
+        if spec.shape == "list":
+            item = F.from_json(element, element_schema(spec))
+        else:
+            item = F.when(F.schema_of_variant(element) == "STRING", F.variant_get(element, "$", "string"))
+        base = base.select("source_date", "rec", item.alias("item"))
     values = {f.column: _typed(_member(spec, f.member), f.dtype).alias(f.column) for f in spec.fields}
     keys = [rec.getField("project_num").alias("project_num"), rec.getField("fiscal_year").alias("fiscal_year")]
     lead = []
