@@ -19,7 +19,7 @@ from tidemark.functions.json import object_string_member
 from tidemark.functions.paths import file_name_date, file_year
 from tidemark.operators.dedup import latest_per_key, newest_first
 from tidemark.operators.merge import merge_actions, upsert
-from tidemark.sources.tables import BRONZE_SCHEMA, merge_into_table, read_table, spread
+from tidemark.sources.tables import BRONZE_SCHEMA, merge_into_table, read_table, table_exists
 
 BRONZE_KEY = ("project_num", "fiscal_year")
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
@@ -164,26 +164,27 @@ def ingest_lines(
     """
     if years is not None:
         lines = lines.filter(file_year(F.col("file_path")).isin(list(years)))
-    classified = classified_lines(spread(lines), as_of).persist()
-    try:
-        merge_into_table(
-            _latest_of_envelope(classified.filter(F.col("reason").isNull())),
-            bronze_path,
-            list(BRONZE_KEY),
-            staging_dir,
-            partition_by="fiscal_year",
-            schema=BRONZE_SCHEMA,
-            # The source is a dedup over the cached lines: cheap to recompute, no staging.
-            stage_source=False,
+    classified = classified_lines(lines, as_of)
+    newest = _latest_of_envelope(classified.filter(F.col("reason").isNull()))
+    if table_exists(lines.sparkSession, bronze_path):
+        newest = _without_stored_undated(newest, read_table(lines.sparkSession, bronze_path, BRONZE_SCHEMA))
+    merge_into_table(
+        newest, bronze_path, list(BRONZE_KEY), staging_dir, partition_by="fiscal_year", schema=BRONZE_SCHEMA
+    )
+    if rejects_path:
+        rejects = classified.filter(F.col("reason").isNotNull()).select(
+            "file_path", "line_number", F.col("data_object").alias("value"), "reason"
         )
-        if rejects_path:
-            rejects = classified.filter(F.col("reason").isNotNull()).select(
-                "file_path", "line_number", F.col("data_object").alias("value"), "reason"
-            )
-            # Lines already recorded by an earlier run are not appended again, so a rerun
-            # leaves the rejects table as it is.
-            known = read_table(lines.sparkSession, rejects_path, REJECTS_SCHEMA).select("file_path", "line_number")
-            fresh = rejects.join(known, ["file_path", "line_number"], "left_anti")
-            fresh.write.mode("append").option("compression", "zstd").parquet(rejects_path)
-    finally:
-        classified.unpersist()
+        # Lines already recorded by an earlier run are not appended again, so a rerun
+        # leaves the rejects table as it is.
+        known = read_table(lines.sparkSession, rejects_path, REJECTS_SCHEMA).select("file_path", "line_number")
+        fresh = rejects.join(known, ["file_path", "line_number"], "left_anti")
+        fresh.write.mode("append").option("compression", "zstd").parquet(rejects_path)
+
+
+def _without_stored_undated(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave out rows without a file year that the table has already: their null year matches
+    nothing in the merge, so each load would insert them again."""
+    undated = F.col("fiscal_year").isNull()
+    known = stored.filter(undated).select("project_num", "data_object")
+    return newest.filter(~undated).unionByName(newest.filter(undated).join(known, ["project_num", "data_object"], "left_anti").select(newest.columns))

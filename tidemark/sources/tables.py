@@ -1,16 +1,19 @@
 """Lake tables stored as partitioned, zstd-compressed Parquet folders.
 
-Plain Parquet has no MERGE, so ``merge_into_table`` merges with a join, stages the result
-in the run's work folder and then overwrites only the partitions the source touched
-(dynamic partition overwrite); files of other partitions are left alone. This is a
-single-writer protocol and is not atomic across partitions: a failed publish is repaired by
-rerunning, which is safe because the merge is idempotent.
+Plain Parquet has no MERGE, so ``merge_into_table`` merges with a join, writes the result
+beside the table and then puts it in place of the table, or of the partitions that the
+source touched, by renaming folders. What was there is renamed too and stays in a
+``_replaced-...`` folder beside the table, for whoever keeps the lake to delete. So no
+failure loses rows: before the renames the table is as it was, and ``restore_table`` takes
+back a folder whose successor never arrived. There must be one writer per table at a time.
+A stopped merge is finished by rerunning it, since merging twice equals merging once.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -39,6 +42,7 @@ def read_source_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A lake table; a missing table reads as empty when ``schema`` is given."""
+    restore_table(spark, path)
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
@@ -50,17 +54,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the session's parallelism round-robin over
-    all of it, so CPU-heavy steps such as JSON parsing use every core. Inputs that already
-    have enough partitions (any large table) are returned as they are, without a shuffle."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
+    restore_table(spark, path)
     try:
         spark.read.parquet(path)
     except AnalysisException:
@@ -89,15 +84,56 @@ def create_table_if_missing(spark: SparkSession, df: DataFrame, path: str, parti
     return True
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions keep their files."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+def _folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, on whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(f.getPath().toString()) for f in found or []]
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder within its file system; it is never seen half moved."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path(target).getParent())
+    if not files.rename(path(source), path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def replace_folders(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Put ``df`` in place of the table at ``path``, or of the partitions present in ``df``.
+
+    All rows are written before anything is replaced.
+    """
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    run = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    written, replaced = f"{parent}/_next-{run}/{name}", f"{parent}/_replaced-{run}/{name}"
+    write_table(df, written, partition_by)
+    for part in [f"/{f.rpartition('/')[2]}" for f in _folders(spark, f"{written}/*=*")] if partition_by else [""]:
+        if _folders(spark, _literal(path + part)):
+            _rename(spark, path + part, replaced + part)
+        _rename(spark, written + part, path + part)
+
+
+def restore_table(spark: SparkSession, path: str) -> None:
+    """Take back what a stopped ``replace_folders`` had moved away without a successor."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    moved = sorted(_folders(spark, f"{_literal(parent)}/_replaced-*/{_literal(name)}"), reverse=True)  # newest first
+    if not moved:
+        return
+    if not _folders(spark, _literal(path)):
+        _rename(spark, moved[0], path)
+        return
+    for folder in (f for m in moved for f in _folders(spark, f"{_literal(m)}/*=*")):
+        target = f"{path}/{folder.rpartition('/')[2]}"
+        if not _folders(spark, _literal(target)):
+            _rename(spark, folder, target)
+
+
+def _literal(path: str) -> str:
+    """A path as a pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def partition_filter(column: str, values: Sequence[object]):
@@ -155,11 +191,7 @@ def merge_into_table(
             return
         target = target.filter(partition_filter(partition_by, touched))
     merged = upsert(target, source, keys, version=version, null_safe=null_safe)
-    staged = stage(merged, staging_dir, partition_by)
-    if prune:
-        overwrite_partitions(staged, path, partition_by)
-    else:
-        write_table(staged, path, partition_by)
+    replace_folders(merged, path, partition_by)
 
 
 _YEAR_LIST = re.compile(r"^\s*\d+\s*(,\s*\d+\s*)*$")
