@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import dates, json, keys, paths
 from tidemark.operators import conform, dedup, ids, merge, profile
-from tidemark.plans import analytics, bronze, gold, normalize, refresh, silver
+from tidemark.plans import analytics, bronze, gold, normalize, outcomes, refresh, silver
 from tidemark.plans.grant_model import PROJECT_KEY, SILVER_PROJECTS
 from tidemark.session import new_run_dir, resolve_as_of
 from tidemark.sources import tables
@@ -396,6 +396,35 @@ def term_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return analytics.term_trend(s["silver_terms"], s["silver_projects"])
 
 
+def spending_category_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Total award per spending category and fiscal year."""
+    s = _silver(spark, tables_dir, ["silver_spending_categories", "silver_projects"], as_of)
+    return outcomes.spending_category_trend(s["silver_spending_categories"], s["silver_projects"])
+
+
+def project_outcomes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per core project: years funded, total award, distinct publications, trials and investigators."""
+    names = ["silver_projects", "silver_publications", "silver_clinical_trials", "silver_investigators"]
+    s = _silver(spark, tables_dir, names, as_of)
+    return outcomes.project_outcomes(*[s[n] for n in names])
+
+
+def investigator_networks(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per investigator: the network reachable over shared awards, with its size and funding."""
+    s = _silver(spark, tables_dir, ["silver_investigators", "silver_projects"], as_of)
+    return outcomes.investigator_networks(s["silver_investigators"], s["silver_projects"])
+
+
+def award_component_costs(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Costs per award and year over the newest version of all its component applications."""
+    return outcomes.award_component_costs(_table(spark, tables_dir, "landing_lines"), resolve_as_of(spark, as_of))
+
+
+def application_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Every application's values over time, one row per period without a change."""
+    return outcomes.application_history(_table(spark, tables_dir, "landing_lines"), resolve_as_of(spark, as_of))
+
+
 # ----------------------------------------------------------------- identifiers and gold
 
 
