@@ -65,3 +65,18 @@ def test_lines_without_a_file_year_are_stored_once(spark, tmp_path):
     for _ in range(3):
         ingest_lines(landed(spark, 1, 4, name="export.jsonl"), path, str(tmp_path / "stage"), AS_OF)
     assert tables.read_table(spark, path).count() == 1
+
+
+def test_two_loads_into_one_lake(spark, tmp_path):
+    """A lake outlives its runs: the second load finds the first one's rows, keys and freshness."""
+    from tidemark import jobs
+
+    lake = str(tmp_path / "lake")
+    for day, award in ((4, 1), (11, 2)):
+        given = str(tmp_path / f"week{day}")
+        landed(spark, award, day).write.parquet(f"{given}/landing_lines.parquet")
+        spark.createDataFrame([], tables.BRONZE_SCHEMA).write.parquet(f"{given}/bronze_projects.parquet")
+        jobs.incremental_refresh(spark, given, lake_dir=lake)
+        fresh = tables.read_table(spark, f"{lake}/layer_freshness").where("layer = 'silver'").first()
+        assert (fresh.rows, fresh.max_source_date.day) == (1, day)
+    assert [r.award_amount for r in tables.read_table(spark, f"{lake}/silver/silver_projects").collect()] == [2]

@@ -1,13 +1,15 @@
 """Runnable jobs over a folder of source tables (``<tables_dir>/<name>.parquet``).
 
 Each job takes ``(spark, tables_dir)`` plus keyword parameters and returns a DataFrame. Jobs
-that maintain tables write them below a fresh run folder inside the session's shared work
-folder (``spark.checkpoint.dir``) and return what they wrote. The load time defaults to one
+that maintain tables do so in ``lake_dir``, where the next run finds them, or by default
+below a fresh run folder inside the session's shared work folder (``spark.checkpoint.dir``),
+and return what they wrote. Tables that a lake has already are not copied there again. The load time defaults to one
 clock reading per session (see ``session.resolve_as_of``).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -23,8 +25,6 @@ from tidemark.plans.grant_model import PROJECT_KEY, SILVER_PROJECTS
 from tidemark.session import new_run_dir, resolve_as_of
 from tidemark.sources import tables
 
-# Silver tables merged at a time by the refresh jobs.
-SILVER_PARALLELISM = 4
 GRANT_NAMESPACE = "RGL"
 GRANT_PREFIX = "GR"
 PK = list(PROJECT_KEY)
@@ -117,11 +117,11 @@ def null_safe_upsert(spark: SparkSession, tables_dir: str, as_of=None, target_as
     return merge.upsert(target, source, PK, null_safe=True)
 
 
-def bronze_ingest(spark: SparkSession, tables_dir: str, as_of=None, years: Sequence[int] | None = None) -> DataFrame:
+def bronze_ingest(spark: SparkSession, tables_dir: str, as_of=None, years: Sequence[int] | None = None, lake_dir: str | None = None) -> DataFrame:
     """Copy the given raw table into a new year-partitioned lake table, merge every landing
     line into it and return the table as written. Rejected lines go to a side table."""
     stamp = resolve_as_of(spark, as_of)
-    run = new_run_dir(spark, "bronze")
+    run = lake_dir or new_run_dir(spark, "bronze")
     path = f"{run}/bronze_projects"
     tables.create_table_if_missing(
         spark, _table(spark, tables_dir, "bronze_projects").select(*bronze.BRONZE_COLUMNS), path, "fiscal_year"
@@ -456,12 +456,12 @@ REGISTRY_SCHEMA = (
 )
 
 
-def grant_id_issue(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def grant_id_issue(spark: SparkSession, tables_dir: str, as_of=None, lake_dir: str | None = None) -> DataFrame:
     """Copy the identifier registry into a lake table, append identifiers for unregistered
     grant keys to it and return the table afterwards."""
     stamp = resolve_as_of(spark, as_of)
     projects = _silver(spark, tables_dir, ["silver_projects"], stamp)["silver_projects"]
-    run = new_run_dir(spark, "ids")
+    run = lake_dir or new_run_dir(spark, "ids")
     registry_path = f"{run}/id_registry"
     tables.create_table_if_missing(spark, _table(spark, tables_dir, "id_registry"), registry_path, None)
     ids.append_new_ids(
@@ -617,18 +617,18 @@ def investigator_funding(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 # ------------------------------------------------------------------- silver maintenance
 
 
-def silver_refresh(spark: SparkSession, tables_dir: str, years: Sequence[int] | None = None, as_of=None) -> DataFrame:
+def silver_refresh(spark: SparkSession, tables_dir: str, years: Sequence[int] | None = None, as_of=None, lake_dir: str | None = None) -> DataFrame:
     """Normalise the raw rows of ``years`` (all by default) into the twelve silver tables of a
     new lake folder, merge each by newer-wins, record silver freshness; rows per table."""
     stamp = resolve_as_of(spark, as_of)
     raw = _table(spark, tables_dir, "bronze_projects")
     if years is not None:
         raw = raw.filter(F.col("fiscal_year").isin(list(years)))
-    run = new_run_dir(spark, "silver")
-    counts = silver.refresh_silver(raw, f"{run}/silver", f"{run}/_staging", stamp, parallelism=SILVER_PARALLELISM)
+    run = lake_dir or new_run_dir(spark, "silver")
+    counts = silver.refresh_silver(raw, f"{run}/silver", f"{run}/_staging", stamp)
     projects = tables.read_table(spark, f"{run}/silver/silver_projects", normalize.build_table(raw, "silver_projects", stamp).schema)
     fresh = refresh.layer_freshness(_table(spark, tables_dir, "landing_lines"), raw, projects)
-    tables.write_table(fresh.filter(F.col("layer") == "silver"), f"{run}/_freshness")
+    tables.replace_folders(fresh.filter(F.col("layer") == "silver"), f"{run}/silver_freshness")
     return counts
 
 
@@ -642,12 +642,12 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     return silver.stage_row_counts(_table(spark, tables_dir, "bronze_projects"), resolve_as_of(spark, as_of))
 
 
-def incremental_refresh(spark: SparkSession, tables_dir: str, years: Sequence[int] | None = None, as_of=None) -> DataFrame:
+def incremental_refresh(spark: SparkSession, tables_dir: str, years: Sequence[int] | None = None, as_of=None, lake_dir: str | None = None) -> DataFrame:
     """Landing to bronze to silver for ``years`` over a lake seeded with the given raw table;
     rows per written table."""
     stamp = resolve_as_of(spark, as_of)
-    run = new_run_dir(spark, "refresh")
-    return refresh.incremental_refresh(
+    run = lake_dir or new_run_dir(spark, "refresh")
+    counts = refresh.incremental_refresh(
         _table(spark, tables_dir, "landing_lines"),
         f"{run}/bronze_projects",
         f"{run}/silver",
@@ -656,34 +656,39 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, years: Sequence[in
         years=years,
         seed_bronze=_table(spark, tables_dir, "bronze_projects"),
         rejects_path=f"{run}/bronze_rejects",
-        manifest_path=f"{run}/_run_manifest",
-        parallelism=SILVER_PARALLELISM,
+        manifest_path=f"{run}/_run_manifests/{uuid.uuid4().hex}",
     )
+    raw = tables.read_table(spark, f"{run}/bronze_projects", tables.BRONZE_SCHEMA)
+    projects = tables.read_table(spark, f"{run}/silver/silver_projects", normalize.build_table(raw, "silver_projects", stamp).schema)
+    fresh = refresh.layer_freshness(_table(spark, tables_dir, "landing_lines"), raw, projects)
+    tables.replace_folders(fresh, f"{run}/layer_freshness")
+    return counts
 
 
-def changed_keys_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def changed_keys_refresh(spark: SparkSession, tables_dir: str, as_of=None, lake_dir: str | None = None) -> DataFrame:
     """Seed a lake with the given raw table and its silver tables, then load every landing
     line and re-normalise only the raw keys the load inserted or updated; returns those keys
     with their merge action."""
     stamp = resolve_as_of(spark, as_of)
-    run = new_run_dir(spark, "changed")
+    run = lake_dir or new_run_dir(spark, "changed")
     seed = _table(spark, tables_dir, "bronze_projects").select(*bronze.BRONZE_COLUMNS)
     tables.create_table_if_missing(spark, seed, f"{run}/bronze_projects", "fiscal_year")
-    silver.refresh_silver(seed, f"{run}/silver", f"{run}/_staging", stamp, parallelism=SILVER_PARALLELISM)
+    if not tables.table_exists(spark, f"{run}/silver/silver_study_sections"):  # the last one built
+        silver.refresh_silver(seed, f"{run}/silver", f"{run}/_staging", stamp)
     return refresh.refresh_changed_keys(
         _table(spark, tables_dir, "landing_lines"), f"{run}/bronze_projects", f"{run}/silver", f"{run}/_staging", stamp,
-        parallelism=SILVER_PARALLELISM,
+        rejects_path=f"{run}/bronze_rejects",
     )
 
 
-def layer_freshness(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def layer_freshness(spark: SparkSession, tables_dir: str, as_of=None, lake_dir: str | None = None) -> DataFrame:
     """Rows, newest extract date and load time per layer and year, with the upstream's
     newest extract date; also written to the run folder for the next run."""
     raw = _table(spark, tables_dir, "bronze_projects")
     projects = normalize.build_table(raw, "silver_projects", resolve_as_of(spark, as_of))
     fresh = refresh.layer_freshness(_table(spark, tables_dir, "landing_lines"), raw, projects)
-    path = f"{new_run_dir(spark, 'freshness')}/layer_freshness"
-    tables.write_table(fresh, path)
+    path = f"{lake_dir or new_run_dir(spark, 'freshness')}/layer_freshness"
+    tables.replace_folders(fresh, path)
     return spark.read.parquet(path)
 
 

@@ -111,7 +111,9 @@ def nested_field_paths(df: DataFrame, staging_dir: str, column: str = "data_obje
     found = []
     while True:
         path = f"{staging_dir.rstrip('/')}/paths-{uuid.uuid4().hex}"
-        level.write.mode("overwrite").parquet(path)
+        # Only objects and lists are opened at the next level; of the rest the type is enough.
+        opened = F.when(F.col("json_type").isin("object", "array"), F.col("value")).alias("value")
+        level.select("path", opened, "json_type").write.parquet(path)
         level = spark.read.parquet(path)
         found.append(level.select("path", "json_type").distinct())
         containers = level.filter(F.col("json_type").isin("object", "array"))

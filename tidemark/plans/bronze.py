@@ -19,7 +19,7 @@ from tidemark.functions.json import object_string_member
 from tidemark.functions.paths import file_name_date, file_year
 from tidemark.operators.dedup import latest_per_key, newest_first
 from tidemark.operators.merge import merge_actions, upsert
-from tidemark.sources.tables import BRONZE_SCHEMA, merge_into_table, read_table, table_exists
+from tidemark.sources.tables import BRONZE_SCHEMA, merge_into_table, read_table, stage, table_exists
 
 BRONZE_KEY = ("project_num", "fiscal_year")
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
@@ -164,15 +164,22 @@ def ingest_lines(
     """
     if years is not None:
         lines = lines.filter(file_year(F.col("file_path")).isin(list(years)))
-    classified = classified_lines(lines, as_of)
-    newest = _latest_of_envelope(classified.filter(F.col("reason").isNull()))
+    # One pass settles both: the newest line per key, and every reject under a key of its own.
+    rejected = F.col("reason").isNotNull()
+    classified = classified_lines(lines, as_of).withColumns(
+        {"__file": F.when(rejected, F.col("file_path")), "__line": F.when(rejected, F.col("line_number"))}
+    )
+    order = newest_first("source_date", ["file_path", "data_object"])
+    settled = stage(latest_per_key(classified, [*BRONZE_KEY, "__file", "__line"], order), staging_dir)
+    newest = settled.filter(~rejected).select(*BRONZE_COLUMNS)
     if table_exists(lines.sparkSession, bronze_path):
         newest = _without_stored_undated(newest, read_table(lines.sparkSession, bronze_path, BRONZE_SCHEMA))
     merge_into_table(
-        newest, bronze_path, list(BRONZE_KEY), staging_dir, partition_by="fiscal_year", schema=BRONZE_SCHEMA
+        newest, bronze_path, list(BRONZE_KEY), staging_dir, partition_by="fiscal_year", schema=BRONZE_SCHEMA,
+        stage_source=False,
     )
     if rejects_path:
-        rejects = classified.filter(F.col("reason").isNotNull()).select(
+        rejects = settled.filter(rejected).select(
             "file_path", "line_number", F.col("data_object").alias("value"), "reason"
         )
         # Lines already recorded by an earlier run are not appended again, so a rerun
