@@ -19,8 +19,15 @@ from tidemark.sources.tables import read_source_table
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told: a text that is null or has no letter goes."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Documents whose language can be told: a text that is null or has no letter goes.
+
+    The label ``und`` names no language. Without any label there is nothing to tell languages
+    apart by, and every text with a letter stays.
+    """
+    model = fit_languages(docs.where(F.col("lang") != UNDETERMINED))
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
