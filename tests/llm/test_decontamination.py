@@ -48,6 +48,22 @@ def test_planted_items_are_found_and_others_are_not(spark, documents):
     assert {(r.doc_id, r.item_id) for r in found} == planted
 
 
+def test_short_copies_are_found_across_passages_and_among_many_items(spark, documents):
+    rng = random.Random(5)
+    words = [a + b + c for a in WORDS for b in ("", "ti", "no") for c in WORDS[::3]]
+    items = [" ".join(rng.choices(words, k=2 if i < 20 else 15)) for i in range(2000)]
+    rows, planted = [], set()
+    for item in range(0, 400):
+        text = rng.choices(words, k=100)
+        text[25:25] = items[item].split()
+        rows.append((item, " ".join(text)))
+        planted.add((item, item))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_leaks(documents(rows), benchmark).selectExpr("doc_id", "inline(leaks)").collect()
+    assert {(r.doc_id, r.item_id) for r in found} == planted
+    assert all(r.covered == 1 for r in found)
+
+
 def test_odd_texts_and_empty_tables(spark, documents):
     schema = "item_id long, text string"
     odd = documents([(1, None), (2, ""), (None, "Kan lora mist. Rulim seque."), (3, "- !")])

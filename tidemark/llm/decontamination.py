@@ -20,6 +20,10 @@ from tidemark.session import ship_package
 FEATURES = 1 << 15
 DIMENSIONS = 128
 STEP_WORDS = 32  # passages are runs of one and of two steps
+UNIT_WORDS = 4  # shorter passages, of two and of four units, are for items of up to twice their length
+RUN_WORDS, RUNS_PER_ANCHOR = 4, 8
+RUN_FACTOR = 0x1E3779B97F4A7C15
+PASSAGES_AT_ONCE = 2048
 ITEMS_PER_BLOCK = 20_000
 GROUP_BYTES = 1 << 20
 MIN_COSINE, MIN_COVERED, MIN_ANSWER = 0.5, 0.7, 0.6
@@ -32,18 +36,51 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(SIGNS).split()
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
 def feature_ids(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).astype(np.int64) & FEATURES - 1
+    return word_hashes(words) & FEATURES - 1
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words."""
+    runs = hashes[: max(0, len(hashes) - size + 1)]
+    for after in range(1, size):
+        runs = runs * RUN_FACTOR + hashes[after : after + len(runs)]
+    return runs
 
 
-def split_steps(texts: list[str]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
-    """Words per text, features of all words, where each step starts, and the text of each step."""
+def split_steps(texts: list[str], step_words: int = STEP_WORDS) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words per text, hashes of all words, and per step its start, its text and its number there."""
     split = [words_of(t) for t in texts]
     sizes = np.array([len(w) for w in split])
-    steps = -(-sizes // STEP_WORDS)
+    steps = -(-sizes // step_words)
     text = np.repeat(np.arange(len(split)), steps)
     nth = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps)
-    return split, feature_ids([w for t in split for w in t]), (np.cumsum(sizes) - sizes)[text] + nth * STEP_WORDS, text
+    return split, word_hashes([w for t in split for w in t]), (np.cumsum(sizes) - sizes)[text] + nth * step_words, text, nth
+
+
+def sums_from(starts: np.ndarray, rows: np.ndarray, index: np.ndarray, most: int) -> np.ndarray:
+    """Sum of ``rows[index]`` from each start to the next, ``most`` rows at the most, a place at a time."""
+    sizes = np.diff(np.r_[starts, len(index)])
+    sums = rows[index[starts]]
+    for place in range(1, most):
+        whole = np.flatnonzero(sizes > place)
+        sums[whole] += rows[index[starts[whole] + place]]
+    return sums
+
+
+def with_later(vectors: np.ndarray, text: np.ndarray, ahead: int) -> np.ndarray:
+    """Each vector plus the one ``ahead`` places later if that is of the same text."""
+    sums = vectors.copy()
+    sums[:-ahead] += np.where((text[ahead:] == text[:-ahead])[:, None], vectors[ahead:], 0)
+    return sums
+
+
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    return vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)
 
 
 def common_words(wanted: list[bytes], region: list[bytes]) -> int:
@@ -71,6 +108,23 @@ def answer_of(text: str) -> list[bytes]:
     return next((s for s in reversed(sentences) if len(s) >= 3), words_of(text))
 
 
+def anchors_of(items: list[list[bytes]], idf: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Word runs that give items away: per run length the sorted hashes and their items.
+
+    Of every ``RUNS_PER_ANCHOR`` neighbouring runs of an item the one with the rarest words
+    is taken. So each item has an anchor, and a text that holds the item has it too.
+    """
+    found: dict[int, list[tuple[int, int]]] = {}
+    for item, words in enumerate(items):
+        size, hashes = min(RUN_WORDS, len(words)), word_hashes(words)
+        runs = run_hashes(hashes, size)
+        rarity = np.convolve(idf[hashes & FEATURES - 1], np.ones(size), "valid")
+        for start in range(0, len(runs), RUNS_PER_ANCHOR):
+            rarest = start + int(np.argmax(rarity[start : start + RUNS_PER_ANCHOR]))
+            found.setdefault(size, []).append((int(runs[rarest]), item))
+    return {size: tuple(np.array(sorted(set(pairs)), np.int64).T.copy()) for size, pairs in found.items()}
+
+
 @dataclass
 class LatentIndex:
     """Benchmark items as unit vectors of a latent space, with what confirms a match."""
@@ -80,30 +134,45 @@ class LatentIndex:
     ids: list[int]
     items: list[list[bytes]]
     answers: list[list[bytes]]
-
-    def step_vectors(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Sum of the projected words of each step, a place in the step at a time."""
-        sizes = np.diff(np.r_[starts, len(features)])
-        sums = self.projection[features[starts]]
-        for place in range(1, STEP_WORDS):
-            whole = np.flatnonzero(sizes > place)
-            sums[whole] += self.projection[features[starts[whole] + place]]
-        return sums
+    anchors: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    def anchored(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of words where an item's anchor starts, and the items."""
+        for size, (keys, items) in self.anchors.items():
+            runs = run_hashes(hashes, size)
+            places = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, runs), len(keys) - 1)] == runs)
+            first, end = (np.searchsorted(keys, runs[places], side) for side in ("left", "right"))
+            counts = end - first
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield np.repeat(places, counts), items[np.repeat(first, counts) + nth]
 
     def leaks(self, texts: list[str]) -> list[list[tuple[int, float, float]]]:
         """Per text the items found in it: (id, cosine, share of the item's words in order)."""
         found: list[dict[int, tuple[float, float]]] = [{} for _ in texts]
-        split, features, starts, text = split_steps(texts)
+        split, hashes, starts, unit_text, nth = split_steps(texts, UNIT_WORDS)
         if len(starts) and self.ids:
-            single = self.step_vectors(features, starts)
-            double = single.copy()
-            double[:-1] += np.where((text[1:] == text[:-1])[:, None], single[1:], 0)
-            cosines = np.zeros((len(starts), len(self.ids)), np.float32)
-            for passages in (single, double):
-                passages /= np.linalg.norm(passages, axis=1, keepdims=True) + 1e-9
-                np.maximum(cosines, passages @ self.vectors.T, out=cosines)
+            units = sums_from(starts, self.projection, hashes & FEATURES - 1, UNIT_WORDS)
+            begins = nth % (STEP_WORDS // UNIT_WORDS) == 0
+            step_of, firsts = np.cumsum(begins) - 1, np.flatnonzero(begins)
+            text = unit_text[firsts]
+            single = sums_from(firsts, units, np.arange(len(units)), STEP_WORDS // UNIT_WORDS)
+            cosines = np.zeros((len(text), len(self.ids)), np.float32)
+            for passages in (single, with_later(single, text, 1)):
+                np.maximum(cosines, unit_length(passages) @ self.vectors.T, out=cosines)
+            lengths = np.array([len(w) for w in self.items])
+            pairs = with_later(units, unit_text, 1)
+            for passages, of_units, stride in ((pairs, 2, 1), (with_later(pairs, unit_text, 2), 4, 2)):
+                short, places = np.flatnonzero(lengths <= 2 * of_units * UNIT_WORDS), np.flatnonzero(nth % stride == 0)
+                for at in range(0, len(places) if len(short) else 0, PASSAGES_AT_ONCE):
+                    part = places[at : at + PASSAGES_AT_ONCE]
+                    close = unit_length(passages[part]) @ self.vectors[short].T
+                    passage, item = np.nonzero(close >= MIN_COSINE)
+                    np.maximum.at(cosines, (step_of[part[passage]], short[item]), close[passage, item])
+            likely = cosines >= MIN_COSINE
+            for places, items in self.anchored(hashes):
+                likely[np.searchsorted(starts[firsts], places, "right") - 1, items] = True
             first = np.searchsorted(text, np.arange(len(texts)))
-            for step, item in zip(*np.nonzero(cosines >= MIN_COSINE)):
+            for step, item in zip(*np.nonzero(likely)):
                 words, wanted, own = split[text[step]], self.items[item], found[text[step]]
                 at = (step - first[text[step]]) * STEP_WORDS
                 region = words[max(0, at - len(wanted)) : at + 2 * STEP_WORDS + len(wanted)]
@@ -125,7 +194,8 @@ def passage_frequencies(docs: DataFrame, text: str) -> np.ndarray:
         for batch in batches:
             texts = [t or "" for t in batch.column(0).to_pylist()]
             for a, b in in_groups(texts, GROUP_BYTES):
-                _, features, starts, _ = split_steps(texts[a:b])
+                _, hashes, starts, _, _ = split_steps(texts[a:b])
+                features = hashes & FEATURES - 1
                 step = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(features)]))
                 present, _ = summed(step * FEATURES + features)
                 totals[:-1] += np.bincount(present & FEATURES - 1, minlength=FEATURES)
@@ -184,10 +254,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     """``docs`` with ``leaks``: the benchmark items that a document holds, (item_id, cosine, covered).
 
     ``benchmark`` has item_id and text. Passages of every whole document are compared with
-    all items in a latent space; close ones are confirmed if they keep most of the item's
-    words in order, and of its answer, the last sentence. So exact copies and paraphrases
-    are found, and common words in another order are not. Words are compared without case
-    and punctuation.
+    all items in a latent space. Close ones, and all that share a rare run of words with an
+    item, are confirmed if they keep most of the item's words in order, and of its answer,
+    the last sentence. So every exact copy and paraphrases are found, and common words in
+    another order are not. Words are compared without case and punctuation.
 
     Items are searched in blocks of ``ITEMS_PER_BLOCK``, so the model that tasks hold is
     bounded. Null and empty texts and items match nothing, an item without an id counts as
@@ -206,7 +276,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
         wanted = [words_of(r["text"]) for r in rows]
         vectors = np.array([projection[feature_ids(w)].sum(axis=0) for w in wanted], np.float32).reshape(-1, DIMENSIONS)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
-        index = LatentIndex(projection, vectors, [r["item_id"] for r in rows], wanted, [answer_of(r["text"]) for r in rows])
+        index = LatentIndex(projection, vectors, [r["item_id"] for r in rows], wanted, [answer_of(r["text"]) for r in rows], anchors_of(wanted, idf))
         shared = spark.sparkContext.broadcast(index)
 
         leaks = F.concat(leaks, searcher(shared)(F.col(text)))
