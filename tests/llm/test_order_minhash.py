@@ -34,6 +34,15 @@ def test_likeness_falls_with_edits_and_with_a_changed_order(spark):
     assert turned < 0.5
 
 
+def test_short_texts_follow_a_changed_order_too(spark):
+    rng = random.Random(3)
+    for size in (30, 60, 130):
+        texts = [[f"w{rng.randrange(100_000)}" for _ in range(size)] for _ in range(40)]
+        swapped = compared(spark, [(" ".join(t), " ".join(t[size // 2 :] + t[: size // 2])) for t in texts])
+        # Two k-mers keep their order if they come from the same half, about every other time.
+        assert 0.35 < sum(swapped) / len(swapped) < 0.55
+
+
 def test_repeated_kmers_are_numbered(spark):
     once, often = "a b c d", "a b c d " * 40
     assert compared(spark, [(often, often), (once, often), (often, often + "a b c d " * 40)])[0] == 1

@@ -23,7 +23,8 @@ def order_minhash(text: Column, kmer_words: int = 2, picks: int = 2) -> Column:
     numbered and count as k-mers of their own. The hash of k-mer and number deals the
     k-mers into ``SKETCHES`` ranges. Of each range, the ``picks`` smallest are kept in the
     order in which the text has them, and hashed together. So a signature stays the same
-    only if both its k-mers and their order do.
+    only if both its k-mers and their order do. A range with fewer k-mers, as short texts
+    have, picks from all k-mers of the text instead, by a hash of its own.
 
     Equal texts have equal fingerprints. Words are parted by white space. A text of fewer
     words than a k-mer is one k-mer; an empty or null text has an empty fingerprint.
@@ -71,25 +72,35 @@ def order_minhash(text: Column, kmer_words: int = 2, picks: int = 2) -> Column:
     def smallest(ordered: Column) -> Column:
         return F.filter(ordered, lambda x, i: F.when(i < picks, F.lit(True)).otherwise(sketch_of(F.get(ordered, i - picks)) != sketch_of(x)))
 
-    def signatures(kept: Column) -> Column:
-        firsts = F.filter(
-            F.transform(kept, lambda x, i: F.when((i > 0) & (sketch_of(F.get(kept, i - 1)) == sketch_of(x)), F.lit(None)).otherwise(i)),
-            lambda i: i.isNotNull(),
+    def signature(sketch: Column, own: Column) -> Column:
+        in_text_order = F.transform(
+            F.array_sort(F.transform(own, lambda x: F.struct(x.bitwiseAND(F.lit(low)).alias("at"), hash_of(x).alias("kmer")))),
+            lambda x: x["kmer"],
         )
+        return F.concat(F.lpad(F.hex(sketch), 2, "0"), F.lpad(F.hex(F.xxhash64(in_text_order).bitwiseAND(F.lit(0xFFFFFF))), 6, "0"))
 
-        def signature(i: Column) -> Column:
-            own = F.filter(F.slice(kept, i + 1, picks), lambda x: sketch_of(x) == sketch_of(F.get(kept, i)))
-            in_text_order = F.transform(
-                F.array_sort(F.transform(own, lambda x: F.struct(x.bitwiseAND(F.lit(low)).alias("at"), hash_of(x).alias("kmer")))),
-                lambda x: x["kmer"],
+    def picked_from_all(every: Column, sketch: Column) -> Column:
+        return F.slice(F.sort_array(F.transform(every, lambda x: placed(F.xxhash64(hash_of(x), sketch), x))), 1, picks)
+
+    def signatures(every: Column, kept: Column) -> Column:
+        def starts_full_range(x: Column, i: Column) -> Column:
+            is_first = (i == 0) | (sketch_of(F.get(kept, i - 1)) != sketch_of(x))
+            return is_first & F.coalesce(sketch_of(F.get(kept, i + (picks - 1))) == sketch_of(x), F.lit(False))
+
+        full = F.filter(F.transform(kept, lambda x, i: F.when(starts_full_range(x, i), i)), lambda i: i.isNotNull())
+        sketches = F.array(*[F.lit(s).cast("long") for s in range(SKETCHES)])
+
+        def of_all_ranges(starts: Column) -> Column:
+            others = F.array_except(sketches, F.transform(starts, lambda i: sketch_of(F.get(kept, i))))
+            return F.concat(
+                F.transform(starts, lambda i: signature(sketch_of(F.get(kept, i)), F.slice(kept, i + 1, picks))),
+                F.transform(others, lambda s: signature(s, picked_from_all(every, s))),
             )
-            name = F.lpad(F.hex(sketch_of(F.get(kept, i))), 2, "0")
-            return F.concat(name, F.lpad(F.hex(F.xxhash64(in_text_order).bitwiseAND(F.lit(0xFFFFFF))), 6, "0"))
 
-        return F.array_join(F.transform(firsts, signature), " ")
+        return F.when(F.size(every) == 0, F.lit("")).otherwise(F.array_join(F.sort_array(let(full, of_all_ranges)), " "))
 
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    return let(words, lambda w: let(kmers(w), lambda k: let(numbered(k), lambda n: let(smallest(n), signatures))))
+    return let(words, lambda w: let(kmers(w), lambda k: let(numbered(k), lambda n: let(smallest(n), lambda s: signatures(n, s)))))
 
 
 def likeness(a: Column, b: Column) -> Column:
