@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-from tidemark.llm.language_model import DEPTH, count_tokens, fit_letter_model, letter_grams, score_texts, tokens
+from tidemark.llm.language_model import DEPTH, count_tokens, letter_chances, letter_grams, score_texts, tokens
 
 
 def invented_texts(count: int, seed: int) -> list[str]:
@@ -26,10 +26,22 @@ def test_grams_hold_each_byte_behind_its_context():
 
 def test_chances_after_any_context_sum_to_one(spark, documents):
     texts = documents(list(enumerate(invented_texts(60, 1)))).selectExpr("cast(text as binary)")
-    model = fit_letter_model(texts.mapInArrow(count_tokens, "kind int, key long, n long").where("kind = 1"))
-    for context in (b"ba lo", b"zzzzz", b"\n\n\n\nt", b"urbal"):
-        grams = int.from_bytes(context, "big") << 8 | np.arange(256)
-        assert math.isclose((10 ** model.log10(grams)).sum(), 1, rel_tol=1e-5)
+    counted = texts.mapInArrow(count_tokens, "kind int, key long, n long").where("kind = 1")
+    contexts = [int.from_bytes(c, "big") for c in (b"ba lo", b"zzzzz", b"\n\n\n\nt", b"urbal")]
+    asked = spark.createDataFrame([(int(c << 8 | b), 0) for c in contexts for b in range(256)], "key long, n long")
+    scores = {r.key: r.score for r in letter_chances(counted, asked).collect()}
+    for context in contexts:
+        assert math.isclose(sum(10 ** scores[int(g)] for g in context << 8 | np.arange(256)), 1, rel_tol=1e-5)
+
+
+def test_contexts_do_not_change_each_other(documents):
+    # Made-up words: what follows one says nothing about the other.
+    pairs = [("phktg", "gtwid"), ("inyfu", "gfwoq"), ("qerry", "tfpws"), ("ylnoi", "feuxj")]
+    training = [(i, word + end) for i in range(300) for pair in pairs for word, end in zip(pair, "xz")]
+    asked = documents([(i, a + end) for i, (a, _) in enumerate(pairs) for end in "xz"])
+    for table_rows in (1 << 21, 5, 0):
+        scores = [r.score for r in score_texts(asked, documents(training), broadcast_grams=table_rows).orderBy("doc_id", "score").collect()]
+        assert all(usual - odd > 3 for odd, usual in zip(scores[::2], scores[1::2]))
 
 
 def test_scores_match_counting_and_beat_token_frequencies(spark, documents):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -19,9 +18,7 @@ END = b"\n"
 DEPTH = 5  # bytes of context
 DISCOUNT, STRENGTH = 0.65, 0.5
 BURN_IN, SAMPLES = 2, 4
-RESTAURANT_BITS = 20
 GROUP_BYTES = 2 << 20
-PRIMES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -73,6 +70,25 @@ def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield merged(kind)
 
 
+def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Letter grams of the texts, merged within the partition, with a count of 0."""
+    held: list[np.ndarray] = []
+
+    def merged() -> pa.RecordBatch:
+        keys = np.unique(np.concatenate(held))
+        held.clear()
+        return pa.RecordBatch.from_pydict({"key": keys, "n": np.zeros(len(keys), np.int64)})
+
+    for batch in batches:
+        texts = batch.column(0).to_pylist()
+        for a, b in in_groups([t or b"" for t in texts], GROUP_BYTES):
+            held.append(summed(letter_grams([tokens(t) for t in texts[a:b]])[0])[0])
+            if sum(map(len, held)) > 4_000_000:
+                yield merged()
+    if held:
+        yield merged()
+
+
 def seat(customers: np.ndarray, parent: np.ndarray, tables: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Draw how many tables each dish's customers occupy, one dish per element.
 
@@ -90,26 +106,34 @@ def seat(customers: np.ndarray, parent: np.ndarray, tables: np.ndarray, rng: np.
     return own
 
 
-def sample_restaurants(grams: np.ndarray, counts: np.ndarray, first: np.ndarray, seed: int) -> list[tuple[np.ndarray, ...]]:
-    """Gibbs-sampled seating of whole context trees.
+def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted number is among the sorted keys; ``len(keys)`` if it is not."""
+    at = np.searchsorted(keys, wanted)
+    return np.where(np.append(keys, -1)[at] == wanted, at, len(keys))
+
+
+def sampled_chances(grams: np.ndarray, counts: np.ndarray, first: np.ndarray, seed: int) -> np.ndarray:
+    """Chance of each gram's last byte given its context, averaged over Gibbs-sampled seatings.
 
     Every context of 2 to ``DEPTH`` bytes is a restaurant. It shares a parent, the context
     without its oldest byte, with its siblings, and each of its tables is a customer there.
     ``first`` holds the chance of each byte after each single byte, the parent of the
-    shortest contexts. Returns, per depth, the grams and the means over the samples of
-    their customers and tables.
+    shortest contexts. Whole context trees are needed; grams with a count of 0 are not
+    seated, only asked for.
     """
-    rng, levels = np.random.default_rng(seed), []
-    keys = grams
+    rng, levels, asked = np.random.default_rng(seed), [], []
+    keys = grams[counts > 0]
     for depth in range(DEPTH, 1, -1):
         mask = (1 << 8 * (depth + 1)) - 1
         keys, up = np.unique(keys & mask, return_inverse=True)
-        levels.append((keys, up, np.unique(keys >> 8, return_inverse=True)[1]))
-    customers = [np.bincount(levels[0][1], counts).astype(np.int64)]
+        contexts, room = np.unique(keys >> 8, return_inverse=True)
+        levels.append((keys, up, room))
+        asked.append((places_in(keys, grams & mask), places_in(contexts, (grams & mask) >> 8)))
+    customers = [np.bincount(levels[0][1], counts[counts > 0]).astype(np.int64)]
     for keys, up, _ in levels[1:]:
         customers.append(np.bincount(up).astype(np.int64))
     tables = [np.minimum(c, 1) for c in customers]
-    means = [np.zeros((2, len(c))) for c in customers]
+    mean = np.zeros(len(grams))
     for sweep in range(BURN_IN + SAMPLES):
         chances = [first[levels[-1][0] >> 8 & 255, levels[-1][0] & 255]]
         for level in range(len(levels) - 1, 0, -1):
@@ -121,97 +145,56 @@ def sample_restaurants(grams: np.ndarray, counts: np.ndarray, first: np.ndarray,
             if level:
                 customers[level] = np.bincount(levels[level][1], tables[level - 1]).astype(np.int64)
             tables[level] = seat(customers[level], chances[level], np.bincount(room, tables[level])[room], rng)
-            if sweep >= BURN_IN:
-                means[level] += np.array([customers[level], tables[level]]) / SAMPLES
-    return [(keys, *mean) for (keys, _, _), mean in zip(levels, means)]
-
-
-def entry_keys(grams: np.ndarray, depth: int) -> np.ndarray:
-    """Where a gram's byte is kept: depth, restaurant and byte. Contexts of one hash share a
-    restaurant, which bounds the model however many contexts a corpus has."""
-    context = (grams >> 8 & (1 << 8 * depth) - 1).astype(np.uint64)
-    room = (context * PRIMES[0] ^ (context >> np.uint64(17)) * PRIMES[1]) >> np.uint64(64 - RESTAURANT_BITS)
-    return depth << (RESTAURANT_BITS + 8) | room.astype(np.int64) << 8 | grams & 255
-
-
-@dataclass
-class LetterModel:
-    """``first``: chance of a byte after a byte. Then, per depth and restaurant: the kept
-    entries with the weight of their byte, and the sums that weigh the parent."""
-
-    first: np.ndarray
-    entries: np.ndarray
-    weights: np.ndarray
-    totals: np.ndarray
-    parents: np.ndarray
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log-probability of each gram's last byte given its context."""
-        chance = self.first[grams >> 8 & 255, grams & 255]
-        for depth in range(2, DEPTH + 1):
-            keys = entry_keys(grams, depth)
-            at = np.minimum(np.searchsorted(self.entries, keys), len(self.entries) - 1)
-            room = keys >> 8
-            own = np.where(self.entries[at] == keys, self.weights[at], 0)
-            chance = (own + self.parents[room] * chance) / self.totals[room]
-        return np.log10(chance)
-
-
-def fit_letter_model(grams: DataFrame) -> LetterModel:
-    """Seat all counted grams (key, n) and gather the restaurants.
-
-    The trees of contexts that end in the same two bytes are independent given ``first``, so
-    they are sampled in parallel. What reaches the driver is bounded by the number of
-    restaurants, 2**RESTAURANT_BITS per depth.
+        if sweep >= BURN_IN:
+            chance = first[grams >> 8 & 255, grams & 255]
+            for level in range(len(levels) - 1, -1, -1):
+                (entry, context), room = asked[level], levels[level][2]
+                own = np.append(customers[level] - DISCOUNT * tables[level], 0)[entry]
+                total, laid = (np.append(np.bincount(room, x[level]), 0)[context] for x in (customers, tables))
+                chance = (own + (STRENGTH + DISCOUNT * laid) * chance) / (STRENGTH + total)
+            mean += chance / SAMPLES
+    return mean
+
+
+def letter_chances(counted: DataFrame, asked: DataFrame) -> DataFrame:
+    """Log-probability ``score`` of every gram's last byte given its context: (key, n, score).
+
+    Learned from the ``counted`` grams (key, n), for these and the ``asked`` ones (key, and n
+    of 0). The trees of contexts that end in the same two bytes are independent given the
+    chances after a single byte, so they are sampled in parallel, each context by itself.
     """
-    spark = grams.sparkSession
-    pairs = grams.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    spark = counted.sparkSession
+    pairs = counted.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << 16)
     counts[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
-    single = counts.reshape(256, 256).sum(axis=0) + 0.1
-    prior = single / single.sum()
     rows = counts.reshape(256, 256)
-    shared = spark.sparkContext.broadcast((rows + prior) / (rows.sum(axis=1, keepdims=True) + 1))
+    single = rows.sum(axis=0) + 0.1
+    shared = spark.sparkContext.broadcast((rows + single / single.sum()) / (rows.sum(axis=1, keepdims=True) + 1))
 
-    def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("n", pa.int64())]))
-        if not len(table):
-            return
-        keys, n = table["key"].to_numpy(), table["n"].to_numpy()
-        order = np.argsort(keys)
-        sampled = sample_restaurants(keys[order], n[order], shared.value, int(keys.min() & 0xFFFFFFFF))
-        for depth, (entries, customers, tables) in zip(range(DEPTH, 1, -1), sampled):
-            yield pa.RecordBatch.from_pydict({"entry": entry_keys(entries, depth), "customers": customers, "tables": tables})
+        if len(table):
+            keys, n = summed(table["key"].to_numpy(), table["n"].to_numpy())
+            chances = sampled_chances(keys, n, shared.value, int(keys.min() & 0xFFFFFFFF))
+            yield from pa.table({"key": keys, "n": n, "score": np.log10(chances)}).to_batches(1 << 16)
 
     tree = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
-    seated = grams.select("key", "n").repartition(tree).mapInArrow(seats, "entry long, customers double, tables double")
-    model = seated.groupBy("entry").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toArrow()
-    entries, customers, tables = (model[c].to_numpy() for c in ("entry", "customers", "tables"))
-    order = np.argsort(entries)
-    entries, customers, tables = entries[order], customers[order], tables[order]
-    rooms = (DEPTH + 1) << RESTAURANT_BITS
-    return LetterModel(
-        shared.value,
-        np.append(entries, np.iinfo(np.int64).max),
-        np.append(customers - DISCOUNT * tables, 0).astype(np.float32),
-        (STRENGTH + np.bincount(entries >> 8, customers, rooms)).astype(np.float32),
-        (STRENGTH + DISCOUNT * np.bincount(entries >> 8, tables, rooms)).astype(np.float32),
-    )
+    return counted.select("key", "n").union(asked.select("key", "n")).repartition(tree).mapInArrow(sampled, "key long, n long, score double")
 
 
-def frequent_tokens(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the most frequent tokens, ``most`` at the most."""
-    sizes = sorted(((r["n"], r["count"]) for r in words.groupBy("n").count().collect()), reverse=True)
+def most_frequent(counted: DataFrame, value: str, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of the rows with the greatest ``n``, ``most`` at the most."""
+    sizes = sorted(((r["n"], r["count"]) for r in counted.groupBy("n").count().collect()), reverse=True)
     kept = np.cumsum([c for _, c in sizes]) <= most
     least = min((n for (n, _), k in zip(sizes, kept) if k), default=None)
     if least is None:
         return np.zeros(0, np.int64), np.zeros(0)
-    table = words.where(F.col("n") >= least).select("key", "n").toArrow()
+    table = counted.where(F.col("n") >= least).select("key", F.col(value).alias("value")).toArrow()
     order = np.argsort(table["key"].to_numpy())
-    return table["key"].to_numpy()[order], table["n"].to_numpy()[order].astype(float)
+    return table["key"].to_numpy()[order], table["value"].to_numpy()[order].astype(float)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", broadcast_tokens: int = 1 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", broadcast_tokens: int = 1 << 20, broadcast_grams: int = 1 << 21) -> DataFrame:
     """``docs`` without its text but with the scores of its whole texts, learned from ``training``.
 
     Adds ``n_tokens`` and ``n_known`` (tokens that training has), ``train_tokens``,
@@ -221,8 +204,9 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", broadc
     names are replaced. A null text is empty. With nothing to learn from, all bytes are
     equally likely. Perplexity is ``10 ** (-sum(score) / sum(n_tokens))``.
 
-    The most frequent tokens are looked up in a broadcast table of ``broadcast_tokens`` rows
-    at most, all others by a join, so the vocabulary may grow without a limit.
+    The most frequent tokens and letter grams are looked up in broadcast tables of
+    ``broadcast_tokens`` and ``broadcast_grams`` rows at most, all others by a join, so the
+    vocabulary and the contexts may grow without a limit.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -231,11 +215,13 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", broadc
     words = counts.where("kind = 0")
     n_train, n_types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = np.log10(n_train + 0.1 * (n_types + 1))
-    shared = spark.sparkContext.broadcast((*frequent_tokens(words, broadcast_tokens), fit_letter_model(counts.where("kind = 1"))))
+    asked = docs.select(F.col(text).cast("binary").alias("text")).mapInArrow(distinct_grams, "key long, n long")
+    grams = saved(letter_chances(counts.where("kind = 1"), asked))
+    shared = spark.sparkContext.broadcast((*most_frequent(words, "n", broadcast_tokens), *most_frequent(grams, "score", broadcast_grams)))
 
-    @F.pandas_udf("n_tokens long, found long, base double, score double, rare array<long>")
+    @F.pandas_udf("n_tokens long, found long, base double, score double, rare array<long>, rare_grams array<long>")
     def scores(texts: pd.Series) -> pd.DataFrame:
-        keys, known, model = shared.value
+        keys, known, gram_keys, gram_scores = shared.value
         rows = []
         for a, b in in_groups([t or b"" for t in texts], GROUP_BYTES):
             split = [tokens(t) for t in texts.iloc[a:b]]
@@ -247,11 +233,14 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", broadc
             base = np.where(found, np.log10((known[at] if len(keys) else 0) + 0.1), 0.0)
             grams, letters = letter_grams(split)
             distinct, back = np.unique(grams, return_inverse=True)
-            score = np.add.reduceat(model.log10(distinct)[back], letters)
+            places = places_in(gram_keys, distinct)
+            score = np.add.reduceat(np.append(gram_scores, 0.0)[places][back], letters)
+            missing = (places == len(gram_keys))[back]
+            rare_grams = [g[m] for g, m in zip(np.split(grams, letters[1:]), np.split(missing, letters[1:]))]
             hits, sums = np.add.reduceat(found.astype(np.int64), starts), np.add.reduceat(base, starts)
             rare = [wanted[s : s + n][~found[s : s + n]] for s, n in zip(starts, lengths)]
-            rows += zip(lengths, hits, sums, score, rare)
-        return pd.DataFrame(rows, columns=["n_tokens", "found", "base", "score", "rare"])
+            rows += zip(lengths, hits, sums, score, rare, rare_grams)
+        return pd.DataFrame(rows, columns=["n_tokens", "found", "base", "score", "rare", "rare_grams"])
 
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = docs.drop(*added)
@@ -261,11 +250,13 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", broadc
     )
     rare = scored.select("_row", F.explode("rare").alias("key")).join(words.select("key", "n"), "key", "left")
     rare = rare.groupBy("_row").agg(F.count("n").alias("_more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("_sum"))
-    return scored.join(rare, "_row", "left").select(
+    others_scored = scored.select("_row", F.explode("rare_grams").alias("key")).join(grams.select("key", F.col("score").alias("_log")), "key")
+    others_scored = others_scored.groupBy("_row").agg(F.sum("_log").alias("_logs"))
+    return scored.join(rare, "_row", "left").join(others_scored, "_row", "left").select(
         *others,
         "n_tokens",
         (F.col("found") + F.coalesce("_more", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("_sum", F.lit(0.0)) - F.col("n_tokens") * float(size)).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("_logs", F.lit(0.0))).alias("score"),
     )
