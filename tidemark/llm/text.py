@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import saved
+
 # A word is a run of characters other than the six ASCII white-space characters. Python's
 # bytes.split() without arguments cuts UTF-8 text at exactly the same places.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -69,3 +74,51 @@ def summed(keys: np.ndarray, values: np.ndarray | None = None) -> tuple[np.ndarr
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
     counts = np.diff(np.r_[first, len(keys)]) if values is None else np.add.reduceat(values, first) if len(keys) else values
     return keys[first], counts
+
+
+def in_cells(rows: DataFrame, group: Sequence[str], member: Column, limit: int) -> DataFrame:
+    """Add ``cell`` and ``block``, so that no (group, cell) has many more than ``limit`` rows.
+
+    Two rows of one group still meet: a larger group is cut into blocks of about half the
+    limit, and there is one cell for each pair of blocks. Its rows are repeated once for every
+    block; rows of the same block meet in several cells, first of all in the one where both
+    blocks are theirs (``cell`` = (block, block)). ``member`` tells the rows of a group apart.
+    """
+    large = rows.groupBy(*group).agg(F.count("*").alias("blocks")).where(F.col("blocks") > limit)
+    large = saved(large.withColumn("blocks", F.ceil(F.col("blocks") * 2 / limit)))
+    if large.isEmpty():
+        return rows.withColumns({"block": F.lit(0).cast("long"), "cell": F.lit("0 0")})
+    dealt = rows.join(large, list(group), "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64(member), "blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    cell = F.concat_ws(" ", F.least("block", "other"), F.greatest("block", "other")).alias("cell")
+    return dealt.select("*", other).select(*rows.columns, "block", cell)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``keys`` as tables of whole groups, with the end of each row's group.
+
+    A table has about ``rows`` rows, or one group that is larger.
+    """
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            size += len(batch)
+            if size < rows:
+                continue
+        if not size:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        new = np.zeros(size - 1, bool)
+        for key in keys:
+            column = table[key]
+            new |= pc.not_equal(column[1:], column[:-1]).to_numpy()
+        starts = np.r_[0, np.flatnonzero(new) + 1]
+        cut = size if batch is None else int(starts[-1])
+        if cut:
+            ends = np.r_[starts[1:], size]
+            yield table[:cut], np.repeat(ends, np.diff(np.r_[starts, size]))[:cut]
+        held, size = table[cut:].to_batches(), size - cut
+        rows = max(rows, 2 * size) if not cut else rows
