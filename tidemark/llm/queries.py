@@ -12,6 +12,7 @@ from tidemark.llm.mixing import mix_sources
 from tidemark.llm.personal_data import KINDS, find_personal_data, span_list
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.sharding import shard_documents
+from tidemark.llm.shingle_sets import shingle_groups
 from tidemark.llm.simhash import simhash_groups
 from tidemark.sources.tables import read_source_table
 
@@ -34,6 +35,11 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash_groups(read_source_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
 
 
+def shingle_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document by shared five-word shingles, and whether it stands for the group."""
+    return shingle_groups(read_source_table(spark, tables_dir, "documents"), shingle_words=5, percent=85)
+
+
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a third of the documents is held out from learning."""
     docs = read_source_table(spark, tables_dir, "documents").withColumn(

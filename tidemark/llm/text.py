@@ -76,16 +76,17 @@ def summed(keys: np.ndarray, values: np.ndarray | None = None) -> tuple[np.ndarr
     return keys[first], counts
 
 
-def in_cells(rows: DataFrame, group: Sequence[str], member: Column, limit: int) -> DataFrame:
-    """Add ``cell`` and ``block``, so that no (group, cell) has many more than ``limit`` rows.
-
-    Two rows of one group still meet: a larger group is cut into blocks of about half the
-    limit, and there is one cell for each pair of blocks. Its rows are repeated once for every
-    block; rows of the same block meet in several cells, first of all in the one where both
-    blocks are theirs (``cell`` = (block, block)). ``member`` tells the rows of a group apart.
+def in_cells(rows: DataFrame, group: Sequence[str], member: Column, limit: int, weight: Column | None = None) -> DataFrame:
+    """Add ``cell`` and ``block``, so that no (group, cell) has a much larger weight than ``limit``.
+
+    A row weighs 1 if no weight is given. Two rows of one group still meet: a larger group is
+    cut into blocks of about half the limit, and there is one cell for each pair of blocks. Its
+    rows are repeated once for every block; rows of the same block meet in several cells, first
+    of all in the one where both blocks are theirs (``cell`` = "block block"). ``member`` tells
+    the rows of a group apart.
     """
-    large = rows.groupBy(*group).agg(F.count("*").alias("blocks")).where(F.col("blocks") > limit)
-    large = saved(large.withColumn("blocks", F.ceil(F.col("blocks") * 2 / limit)))
+    weighed = rows.groupBy(*group).agg(F.sum(F.lit(1) if weight is None else weight).alias("blocks"))
+    large = saved(weighed.where(F.col("blocks") > limit).withColumn("blocks", F.ceil(F.col("blocks") * 2 / limit)))
     if large.isEmpty():
         return rows.withColumns({"block": F.lit(0).cast("long"), "cell": F.lit("0 0")})
     dealt = rows.join(large, list(group), "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
