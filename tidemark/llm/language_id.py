@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -42,10 +43,20 @@ def trigram_bins(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return bins, np.cumsum([0, *map(len, cleaned)])[:-1]
 
 
-def trigram_shares(text: str) -> np.ndarray:
-    """Share of each bin among a text's trigrams."""
+def trigram_counts(text: str) -> bytes:
+    """The bins that a text has and how often, as pairs of 32-bit numbers."""
     counts = np.bincount(trigram_bins([text])[0], minlength=BINS + 1)[:BINS]
-    return (counts / max(1, counts.sum())).astype(np.float32)
+    present = np.flatnonzero(counts)
+    return np.stack([present, counts[present]], axis=1).astype(np.uint32).tobytes()
+
+
+def shares_of(counts: Iterable[bytes], size: int) -> np.ndarray:
+    """Share of each bin among the trigrams of each text, from ``trigram_counts``."""
+    shares = np.zeros((size, BINS), np.float32)
+    for row, pairs in zip(shares, counts):
+        present, n = np.frombuffer(pairs, np.uint32).reshape(-1, 2).T
+        row[present] = n / max(1, n.sum())
+    return shares
 
 
 def fit_svm(shares: np.ndarray, positive: np.ndarray, epochs: int = 60, penalty: float = 1e-3) -> np.ndarray:
@@ -54,8 +65,11 @@ def fit_svm(shares: np.ndarray, positive: np.ndarray, epochs: int = 60, penalty:
     Bins are standardised for training and both classes weigh the same; the returned weights
     apply to plain shares.
     """
-    mean, spread = shares.mean(axis=0), shares.std(axis=0) + 1e-4
-    x = np.hstack([(shares - mean) / spread / np.sqrt(BINS), np.ones((len(shares), 1), np.float32)])
+    mean = shares.mean(axis=0)
+    spread = np.sqrt(np.maximum(0, np.einsum("ij,ij->j", shares, shares) / len(shares) - mean * mean)) + np.float32(1e-4)
+    x = np.ones((len(shares), BINS + 1), np.float32)
+    np.subtract(shares, mean, out=x[:, :BINS])
+    x[:, :BINS] /= spread * np.float32(np.sqrt(BINS))
     y = np.where(positive, 1.0, -1.0)
     balance = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())) * len(y)
     rng, weights, mean_weights, step = np.random.default_rng(0), np.zeros(BINS + 1), np.zeros(BINS + 1), 0
@@ -134,14 +148,11 @@ def fit_languages(labelled: DataFrame, sample: int = 4000, text: str = "text", l
     drawn = labelled.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(parts)) < F.element_at(F.create_map(*shares_kept), F.col("lang")))
 
     @F.pandas_udf("binary")
-    def shares(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: trigram_shares(t).tobytes())
-
-    rows = drawn.select("lang", shares("text").alias("shares")).collect()
-    rows.sort(key=lambda r: (r["lang"], bytes(r["shares"])))
-    return LanguageModel.fit(
-        np.array([np.frombuffer(r["shares"], np.float32) for r in rows]).reshape(-1, BINS), np.array([r["lang"] for r in rows], dtype=object)
-    )
+    def counts(texts: pd.Series) -> pd.Series:
+        return texts.map(trigram_counts)
+
+    found = drawn.select("lang", counts("text").alias("counts")).toArrow().sort_by([("lang", "ascending"), ("counts", "ascending")])
+    return LanguageModel.fit(shares_of((c.as_py() for c in found["counts"]), len(found)), np.array(found["lang"].to_pylist(), dtype=object))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
