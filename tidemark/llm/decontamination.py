@@ -14,6 +14,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.repeats import extreme
 from tidemark.llm.text import in_groups, summed
 from tidemark.session import ship_package
 
@@ -23,7 +24,8 @@ STEP_WORDS = 32  # passages are runs of one and of two steps
 UNIT_WORDS = 4  # shorter passages, of two and of four units, are for items of up to twice their length
 RUN_WORDS, RUNS_PER_ANCHOR = 4, 8
 RUN_FACTOR = 0x1E3779B97F4A7C15
-PASSAGES_AT_ONCE = 2048
+PASSAGES_AT_ONCE, CELLS_AT_ONCE = 2048, 1 << 22  # steps, and pairs of a step and an item
+WORD_BINS = 1 << 11
 ITEMS_PER_BLOCK = 20_000
 GROUP_BYTES = 1 << 20
 MIN_COSINE, MIN_COVERED, MIN_ANSWER = 0.5, 0.7, 0.6
@@ -136,6 +138,11 @@ class LatentIndex:
     answers: list[list[bytes]]
     anchors: dict[int, tuple[np.ndarray, np.ndarray]]
 
+    def __post_init__(self) -> None:
+        self.lengths = np.array([len(w) for w in self.items], np.int64)
+        self.word_bins = word_hashes([w for item in self.items for w in item]) & WORD_BINS - 1
+        self.first_bins = np.cumsum(self.lengths) - self.lengths
+
     def anchored(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places of words where an item's anchor starts, and the items."""
         for size, (keys, items) in self.anchors.items():
@@ -146,6 +153,25 @@ class LatentIndex:
             nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             yield np.repeat(places, counts), items[np.repeat(first, counts) + nth]
 
+    def worth_comparing(self, bins: np.ndarray, starts: np.ndarray, step: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether enough of each item's words are around its step, in any order.
+
+        ``bins`` are those of all words, ``starts`` where the steps begin. Words that share a bin
+        count as one, so no item is left out that could be found.
+        """
+        if not len(step):
+            return np.zeros(0, bool)
+        around, low = -(-int(self.lengths.max()) // STEP_WORDS), int(step[0])
+        first, end = max(0, low - around), min(len(starts), int(step[-1]) + around + 2)
+        sizes = np.diff(np.r_[starts, len(bins)])[first:end]
+        present = np.zeros((int(step[-1]) - low + 2 * around + 2, WORD_BINS), bool)
+        present[np.repeat(np.arange(first, end) - low + around, sizes), bins[starts[first] : starts[first] + sizes.sum()]] = True
+        near = extreme(present, 2 * around + 2, np.logical_or)
+        n = self.lengths[item]
+        begins = np.cumsum(n) - n
+        wanted = self.word_bins[np.arange(n.sum()) + np.repeat(self.first_bins[item] - begins, n)]
+        return np.add.reduceat(near[np.repeat(step - low, n), wanted], begins, dtype=np.int64) >= MIN_COVERED * n
+
     def leaks(self, texts: list[str]) -> list[list[tuple[int, float, float]]]:
         """Per text the items found in it: (id, cosine, share of the item's words in order)."""
         found: list[dict[int, tuple[float, float]]] = [{} for _ in texts]
@@ -154,35 +180,42 @@ class LatentIndex:
             units = sums_from(starts, self.projection, hashes & FEATURES - 1, UNIT_WORDS)
             begins = nth % (STEP_WORDS // UNIT_WORDS) == 0
             step_of, firsts = np.cumsum(begins) - 1, np.flatnonzero(begins)
-            text = unit_text[firsts]
-            single = sums_from(firsts, units, np.arange(len(units)), STEP_WORDS // UNIT_WORDS)
-            cosines = np.zeros((len(text), len(self.ids)), np.float32)
-            for passages in (single, with_later(single, text, 1)):
-                np.maximum(cosines, unit_length(passages) @ self.vectors.T, out=cosines)
-            lengths = np.array([len(w) for w in self.items])
-            pairs = with_later(units, unit_text, 1)
+            text, step_starts = unit_text[firsts], starts[firsts]
+            first, bins = np.searchsorted(text, np.arange(len(texts))), hashes & WORD_BINS - 1
+            single, pairs = sums_from(firsts, units, np.arange(len(units)), STEP_WORDS // UNIT_WORDS), with_later(units, unit_text, 1)
+            steps, short_ones = (single, with_later(single, text, 1)), []
             for passages, of_units, stride in ((pairs, 2, 1), (with_later(pairs, unit_text, 2), 4, 2)):
-                short, places = np.flatnonzero(lengths <= 2 * of_units * UNIT_WORDS), np.flatnonzero(nth % stride == 0)
-                for at in range(0, len(places) if len(short) else 0, PASSAGES_AT_ONCE):
-                    part = places[at : at + PASSAGES_AT_ONCE]
-                    close = unit_length(passages[part]) @ self.vectors[short].T
+                places = np.flatnonzero(nth % stride == 0)
+                short_ones.append((passages, np.flatnonzero(self.lengths <= 2 * of_units * UNIT_WORDS), places, step_of[places]))
+            anchored = [(np.searchsorted(step_starts, places, "right") - 1, items) for places, items in self.anchored(hashes)]
+            at_once = min(PASSAGES_AT_ONCE, max(1, CELLS_AT_ONCE // len(self.ids)))
+            # Steps are taken in parts, so memory depends neither on the texts nor on the items.
+            for low in range(0, len(text), at_once):
+                high = min(low + at_once, len(text))
+                cosines = np.maximum(*(unit_length(passages[low:high]) @ self.vectors.T for passages in steps))
+                for passages, short, places, of_step in short_ones:
+                    part = slice(*np.searchsorted(of_step, (low, high)))
+                    close = unit_length(passages[places[part]]) @ self.vectors[short].T
                     passage, item = np.nonzero(close >= MIN_COSINE)
-                    np.maximum.at(cosines, (step_of[part[passage]], short[item]), close[passage, item])
-            likely = cosines >= MIN_COSINE
-            for places, items in self.anchored(hashes):
-                likely[np.searchsorted(starts[firsts], places, "right") - 1, items] = True
-            first = np.searchsorted(text, np.arange(len(texts)))
-            for step, item in zip(*np.nonzero(likely)):
-                words, wanted, own = split[text[step]], self.items[item], found[text[step]]
-                at = (step - first[text[step]]) * STEP_WORDS
-                region = words[max(0, at - len(wanted)) : at + 2 * STEP_WORDS + len(wanted)]
-                # No order of words can keep more of the item than the words that are there.
-                if sum(map(set(region).__contains__, wanted)) < MIN_COVERED * len(wanted):
-                    continue
-                share = covered(wanted, region)
-                if share >= MIN_COVERED and covered(self.answers[item], region) >= MIN_ANSWER:
-                    best = own.get(self.ids[item], (0.0, 0.0))
-                    own[self.ids[item]] = (max(best[0], float(cosines[step, item])), max(best[1], share))
+                    np.maximum.at(cosines, (of_step[part][passage] - low, short[item]), close[passage, item])
+                likely = cosines >= MIN_COSINE
+                for step, items in anchored:
+                    inside = (step >= low) & (step < high)
+                    likely[step[inside] - low, items[inside]] = True
+                step, item = np.nonzero(likely)
+                may = self.worth_comparing(bins, step_starts, step + low, item)
+                for step, item in zip(step[may].tolist(), item[may].tolist()):
+                    of = text[low + step]
+                    words, wanted, own = split[of], self.items[item], found[of]
+                    at = (low + step - first[of]) * STEP_WORDS
+                    region = words[max(0, at - len(wanted)) : at + 2 * STEP_WORDS + len(wanted)]
+                    # No order of words can keep more of the item than the words that are there.
+                    if sum(map(set(region).__contains__, wanted)) < MIN_COVERED * len(wanted):
+                        continue
+                    share = covered(wanted, region)
+                    if share >= MIN_COVERED and covered(self.answers[item], region) >= MIN_ANSWER:
+                        best = own.get(self.ids[item], (0.0, 0.0))
+                        own[self.ids[item]] = (max(best[0], float(cosines[step, item])), max(best[1], share))
         return [[(i, *scores) for i, scores in sorted(f.items())] for f in found]
 
 
