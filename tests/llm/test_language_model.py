@@ -11,11 +11,22 @@ import numpy as np
 from tidemark.llm.language_model import DEPTH, count_tokens, letter_chances, letter_grams, score_texts, tokens
 
 
+PARTS = [c + v for c in "bdlnst" for v in ("a", "o", "ur")]
+MOST_PARTS, MOST_WORDS = 5, 60
+
+
 def invented_texts(count: int, seed: int) -> list[str]:
     """Words of up to five syllables, so that new texts have many words of their own."""
     rng = random.Random(seed)
-    parts = [c + v for c in "bdlnst" for v in ("a", "o", "ur")]
-    return [" ".join("".join(rng.choices(parts, k=rng.randint(1, 5))) for _ in range(rng.randint(1, 60))) for _ in range(count)]
+    lengths = [[rng.randint(1, MOST_PARTS) for _ in range(rng.randint(1, MOST_WORDS))] for _ in range(count)]
+    return [" ".join("".join(rng.choices(PARTS, k=n)) for n in text) for text in lengths]
+
+
+def true_score(text: str) -> float:
+    """Log-probability of a text under the rule that invents them."""
+    words = text.split()
+    syllables = sum(len(w.replace("ur", "u")) // 2 for w in words)
+    return -math.log10(MOST_WORDS) - len(words) * math.log10(MOST_PARTS) - syllables * math.log10(len(PARTS))
 
 
 def test_grams_hold_each_byte_behind_its_context():
@@ -44,7 +55,7 @@ def test_contexts_do_not_change_each_other(documents):
         assert all(usual - odd > 3 for odd, usual in zip(scores[::2], scores[1::2]))
 
 
-def test_scores_match_counting_and_beat_token_frequencies(spark, documents):
+def test_scores_match_counting_and_come_near_the_truth(spark, documents):
     training, new = invented_texts(300, 2), [*invented_texts(50, 3), None, "", "LO lo\x0bunseen"]
     counts = Counter(w for t in training for w in tokens(t.encode()))
     total, types = sum(counts.values()), len(counts)
@@ -54,7 +65,15 @@ def test_scores_match_counting_and_beat_token_frequencies(spark, documents):
             words = tokens((new[row.doc_id] or "").encode())
             assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in counts for w in words), total)
             assert math.isclose(row.base_score, sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (types + 1))) for w in words))
-        assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
+        # No model can score new texts better on average than the rule that made them.
+        truth, score = sum(map(true_score, new[:50])), sum(r.score for r in scored if r.doc_id < 50)
+        assert 1.15 * truth < score < 0.99 * truth
+
+
+def test_columns_named_like_steps_of_the_work_pass_through(spark):
+    docs = spark.createDataFrame([(1, "a b", 2, "x", None, 3.5, 7)], "n long, text string, found int, base string, rare string, rare_grams double, row int")
+    row = score_texts(docs, docs).first()
+    assert tuple(row)[:6] == (1, 2, "x", None, 3.5, 7) and (row.n_tokens, row.n_known) == (3, 3)
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark, documents):

@@ -243,20 +243,18 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", broadc
         return pd.DataFrame(rows, columns=["n_tokens", "found", "base", "score", "rare", "rare_grams"])
 
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    kept = docs.drop(*added)
-    others = [c for c in kept.columns if c != text]
-    scored = saved(
-        kept.withColumn("_s", scores(F.col(text).cast("binary"))).select(*others, "_s.*", F.monotonically_increasing_id().alias("_row"))
-    )
-    rare = scored.select("_row", F.explode("rare").alias("key")).join(words.select("key", "n"), "key", "left")
-    rare = rare.groupBy("_row").agg(F.count("n").alias("_more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("_sum"))
-    others_scored = scored.select("_row", F.explode("rare_grams").alias("key")).join(grams.select("key", F.col("score").alias("_log")), "key")
-    others_scored = others_scored.groupBy("_row").agg(F.sum("_log").alias("_logs"))
-    return scored.join(rare, "_row", "left").join(others_scored, "_row", "left").select(
-        *others,
+    others = [c for c in docs.drop(*added).columns if c != text]
+    given = docs.select(F.struct(*others, F.lit(0).alias("_")).alias("doc"), scores(F.col(text).cast("binary")).alias("s"))
+    scored = saved(given.select("doc", "s.*", F.monotonically_increasing_id().alias("row")))
+    rare = scored.select("row", F.explode("rare").alias("key")).join(words.select("key", "n"), "key", "left")
+    rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("sum"))
+    others_scored = scored.select("row", F.explode("rare_grams").alias("key")).join(grams.select("key", F.col("score").alias("log")), "key")
+    others_scored = others_scored.groupBy("row").agg(F.sum("log").alias("logs"))
+    return scored.join(rare, "row", "left").join(others_scored, "row", "left").select(
+        *[F.col("doc").getField(c).alias(c) for c in others],
         "n_tokens",
-        (F.col("found") + F.coalesce("_more", F.lit(0))).alias("n_known"),
+        (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("_sum", F.lit(0.0)) - F.col("n_tokens") * float(size)).alias("base_score"),
-        (F.col("score") + F.coalesce("_logs", F.lit(0.0))).alias("score"),
+        (F.col("base") + F.coalesce("sum", F.lit(0.0)) - F.col("n_tokens") * float(size)).alias("base_score"),
+        (F.col("score") + F.coalesce("logs", F.lit(0.0))).alias("score"),
     )
