@@ -83,7 +83,8 @@ def joining_links(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> I
 
 def _alike(sizes: np.ndarray, one: int, others: np.ndarray, percent: int) -> np.ndarray:
     """Whether two sets of these sizes can be similar enough at all."""
-    return 100 * np.minimum(sizes[one], sizes[others]) >= percent * np.maximum(sizes[one], sizes[others])
+    least, most = np.minimum(sizes[one], sizes[others]), np.maximum(sizes[one], sizes[others])
+    return (least > 0) & (100 * least >= percent * most)
 
 
 def links_by_signature(table: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
@@ -179,7 +180,7 @@ def shingle_groups(
     bands = sets.where("node is not null").select("node", "n", "signature", F.explode("bands").alias("band"))
     loose = connected_components(links_within(in_cells(bands, ["band"], F.col("node"), MOST_TOGETHER), "band", links_by_signature, percent))
     grouped = saved(loose.union(loose.select("component", "component")).distinct().toDF("node", "group"))
-    members = saved(texts.join(grouped, "node").select("node", "group", full_set("text").alias("shingles")).where(F.length("shingles") > 0))
+    members = saved(texts.join(grouped, "node").select("node", "group", full_set("text").alias("shingles")))
     cells = in_cells(members, ["group"], F.col("node"), MOST_SHINGLES, F.length("shingles") / 8)
     components = connected_components(links_within(cells, "group", links_by_shingles, percent))
     by_set = sets.join(components, "node", "left").select("same", F.coalesce("component", "node").alias("component_id"))
