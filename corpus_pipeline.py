@@ -34,11 +34,11 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest doc_id of every near-duplicate group.
 
-    Rows that repeat a doc_id are one document. A document without one can't represent a
-    group, so it stays.
+    Equal rows are one document; different texts that repeat a doc_id all stay. A document
+    without one can't represent a group, so it stays.
     """
     first = simhash_groups(docs, shingle_words=3, max_bits=3).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(first, "doc_id", "left_semi").dropDuplicates()
     return named.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
