@@ -128,7 +128,7 @@ def test_changed_key_refresh_matches_a_full_rebuild(spark, data_dir):
     )
 
 
-def test_refresh_stops_at_the_first_failing_table(spark):
+def test_a_failing_table_leaves_all_tables_as_they_were(spark):
     import pytest
 
     from tidemark.plans import silver as silver_plan
@@ -136,23 +136,22 @@ def test_refresh_stops_at_the_first_failing_table(spark):
     run = new_run_dir(spark, "test-stop")
     raw = _raw(spark, [(2024, D1, {"project_num": "P1", "fiscal_year": 2024, "terms": ["a"], "organization": _org()})])
     names = ["silver_projects", "silver_terms", "project_organizations"]
-    original = silver_plan.merge_into_table
+    original = silver_plan.write_merged
 
     def failing(source, path, *args, **kwargs):
         if path.endswith("/silver_terms"):
             raise RuntimeError("made-up failure for the test")
         return original(source, path, *args, **kwargs)
 
-    silver_plan.merge_into_table = failing
+    silver_plan.write_merged = failing
     try:
         with pytest.raises(RuntimeError, match="made-up failure"):
             refresh_silver(raw, f"{run}/silver", f"{run}/_staging", AS_OF, names)
     finally:
-        silver_plan.merge_into_table = original
+        silver_plan.write_merged = original
     from tidemark.sources.tables import table_exists
 
-    assert table_exists(spark, f"{run}/silver/silver_projects")
-    assert not table_exists(spark, f"{run}/silver/project_organizations")
+    assert not any(table_exists(spark, f"{run}/silver/{name}") for name in names)
 
 
 def test_silver_refresh_rerun_changes_nothing(spark, data_dir):

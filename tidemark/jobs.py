@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import dates, json, keys, paths
 from tidemark.operators import conform, dedup, ids, merge, profile
-from tidemark.plans import analytics, bronze, gold, normalize, outcomes, refresh, silver
+from tidemark.plans import analytics, bronze, gold, lake, normalize, outcomes, refresh, search_documents, silver
 from tidemark.plans.grant_model import PROJECT_KEY, SILVER_PROJECTS
 from tidemark.session import new_run_dir, resolve_as_of
 from tidemark.sources import tables
@@ -451,11 +452,6 @@ def _issued_registry(spark: SparkSession, tables_dir: str, projects: DataFrame,
     return tables.stage(issued, f"{run}/_staging")
 
 
-REGISTRY_SCHEMA = (
-    "issued_id string, id_number bigint, id_prefix string, project_num string, fiscal_year int, issued_at timestamp"
-)
-
-
 def grant_id_issue(spark: SparkSession, tables_dir: str, as_of=None, lake_dir: str | None = None) -> DataFrame:
     """Copy the identifier registry into a lake table, append identifiers for unregistered
     grant keys to it and return the table afterwards."""
@@ -465,9 +461,9 @@ def grant_id_issue(spark: SparkSession, tables_dir: str, as_of=None, lake_dir: s
     registry_path = f"{run}/id_registry"
     tables.create_table_if_missing(spark, _table(spark, tables_dir, "id_registry"), registry_path, None)
     ids.append_new_ids(
-        registry_path, _grant_keys(projects), PK, GRANT_NAMESPACE, GRANT_PREFIX, stamp, f"{run}/_staging", REGISTRY_SCHEMA
+        registry_path, _grant_keys(projects), PK, GRANT_NAMESPACE, GRANT_PREFIX, stamp, f"{run}/_staging", lake.REGISTRY_SCHEMA
     )
-    return tables.read_table(spark, registry_path, T.StructType.fromDDL(REGISTRY_SCHEMA))
+    return tables.read_table(spark, registry_path, T.StructType.fromDDL(lake.REGISTRY_SCHEMA))
 
 
 class _Star:
@@ -689,7 +685,60 @@ def layer_freshness(spark: SparkSession, tables_dir: str, as_of=None, lake_dir:
     fresh = refresh.layer_freshness(_table(spark, tables_dir, "landing_lines"), raw, projects)
     path = f"{lake_dir or new_run_dir(spark, 'freshness')}/layer_freshness"
     tables.replace_folders(fresh, path)
-    return spark.read.parquet(path)
+    return tables.read_table(spark, path)
+
+
+def standing_lake_loads(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoffs: Sequence[str] = ("2026-01-04", "2026-06-21", "2026-06-28"),
+    as_of=None,
+    lake_dir: str | None = None,
+) -> DataFrame:
+    """Load the landing lines into one lake, an extract period after the other; per load and
+    table the rows inserted, updated and held afterwards.
+
+    Load n takes the extracts after the previous cutoff up to its own, the last one also later
+    and undated lines. A new lake starts with the given raw table and identifiers.
+    """
+    stamp = resolve_as_of(spark, as_of)
+    standing = lake.Lake(spark, lake_dir or new_run_dir(spark, "lake"))
+    standing.start(_table(spark, tables_dir, "bronze_projects"), _table(spark, tables_dir, "id_registry"))
+    lines = _table(spark, tables_dir, "landing_lines")
+    date = paths.file_name_date(F.col("file_path"))
+    nth = sum((F.when(date <= F.lit(c).cast("date"), 0).otherwise(1) for c in cutoffs[:-1]), F.lit(1))
+    logs = [
+        lake.load_extracts(standing, lines.where(nth == load), load, stamp, GRANT_NAMESPACE, GRANT_PREFIX)
+        for load in range(1, len(cutoffs) + 1)
+    ]
+    return reduce(DataFrame.union, logs)
+
+
+def lake_reports(spark: SparkSession, tables_dir: str, as_of=None, lake_dir: str | None = None) -> DataFrame:
+    """Load all landing lines into a lake with its silver tables, then run the funding reports
+    on the stored tables; also stores each report with its own columns."""
+    stamp = resolve_as_of(spark, as_of)
+    standing = lake.Lake(spark, lake_dir or new_run_dir(spark, "reports"))
+    standing.start(_table(spark, tables_dir, "bronze_projects"))
+    if not lake.has_silver(standing):
+        standing.refresh(stamp)
+    standing.ingest(_table(spark, tables_dir, "landing_lines"), stamp)
+    standing.refresh(stamp)
+    return lake.write_reports(standing)
+
+
+def grant_search_documents(spark: SparkSession, tables_dir: str, as_of=None, lake_dir: str | None = None) -> DataFrame:
+    """Write one search document per grant as JSON lines and return the documents."""
+    stamp = resolve_as_of(spark, as_of)
+    run = lake_dir or new_run_dir(spark, "search")
+    built = normalize.normalize(_table(spark, tables_dir, "bronze_projects"), stamp, search_documents.TABLES, persist=True)
+    try:
+        registry = _issued_registry(spark, tables_dir, built.tables["silver_projects"], stamp, run)
+        documents = tables.stage(search_documents.grant_documents(built.tables, gold.grant_ids(registry)), f"{run}/_staging")
+    finally:
+        normalize.release(built)
+    documents.write.mode("append").option("ignoreNullFields", False).json(f"{run}/grant_documents/{uuid.uuid4().hex}")
+    return documents
 
 
 # ---------------------------------------------------------------------------- profiling
@@ -764,3 +813,28 @@ def extract_to_landing(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     tables.write_table(paged_api.run_manifest(pages), f"{run}/ingest_manifest")
     lines = landing.read_landed_pages(spark, f"{run}/landing")
     return lines.select("run_id", "file_name", "line_number", F.col("value").alias("record"))
+
+
+def extract_to_lake(spark: SparkSession, tables_dir: str, as_of=None, lake_dir: str | None = None) -> DataFrame:
+    """The weekly run: page every slice, land each page as a file, stream the new files into
+    the raw table and on into silver; returns the raw table afterwards.
+
+    Running it again with the same load time lands no file twice, and the stream, whose
+    progress is kept in the lake, takes only files that it has not seen.
+    """
+    from tidemark.sources import landing, paged_api
+    from tidemark.streaming import landing_stream
+
+    stamp = resolve_as_of(spark, as_of)
+    standing = lake.Lake(spark, lake_dir or new_run_dir(spark, "weekly"))
+    standing.start(_table(spark, tables_dir, "bronze_projects"))
+    landing_dir = f"{standing.folder}/landing"
+    pages = _replayed_pages(spark, tables_dir, standing.folder)
+    landing.write_pages(paged_api.records(pages), landing_dir, stamp)
+    tables.replace_folders(paged_api.run_manifest(pages), f"{standing.folder}/ingest_manifest")
+    landing_stream.stream_to_silver(
+        landing_stream.landed_pages_stream(spark, landing_dir), standing.bronze_path, standing.silver_dir,
+        f"{standing.folder}/_stream", standing.staging_dir, lambda epoch: stamp, rejects_path=f"{standing.folder}/bronze_rejects",
+    ).awaitTermination()
+    standing.note_freshness(landing.read_landing_folders(spark, landing_dir))
+    return standing.bronze()

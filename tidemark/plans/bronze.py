@@ -19,7 +19,7 @@ from tidemark.functions.json import object_string_member
 from tidemark.functions.paths import file_name_date, file_year
 from tidemark.operators.dedup import latest_per_key, newest_first
 from tidemark.operators.merge import merge_actions, upsert
-from tidemark.sources.tables import BRONZE_SCHEMA, merge_into_table, read_table, stage, table_exists
+from tidemark.sources.tables import BRONZE_SCHEMA, Written, merge_into_table, read_table, stage, table_exists
 
 BRONZE_KEY = ("project_num", "fiscal_year")
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
@@ -155,8 +155,8 @@ def ingest_lines(
     as_of: datetime,
     rejects_path: str | None = None,
     years: Sequence[int] | None = None,
-) -> None:
-    """Merge landing lines into the raw table at ``bronze_path``.
+) -> Written | None:
+    """Merge landing lines into the raw table at ``bronze_path``; returns what was written.
 
     Only lines of the chosen file years are read; only the year partitions the lines touch
     are rewritten. Rejected lines are appended to ``rejects_path`` when given. Rerunning with
@@ -174,7 +174,7 @@ def ingest_lines(
     newest = settled.filter(~rejected).select(*BRONZE_COLUMNS)
     if table_exists(lines.sparkSession, bronze_path):
         newest = _without_stored_undated(newest, read_table(lines.sparkSession, bronze_path, BRONZE_SCHEMA))
-    merge_into_table(
+    written = merge_into_table(
         newest, bronze_path, list(BRONZE_KEY), staging_dir, partition_by="fiscal_year", schema=BRONZE_SCHEMA,
         stage_source=False,
     )
@@ -187,6 +187,7 @@ def ingest_lines(
         known = read_table(lines.sparkSession, rejects_path, REJECTS_SCHEMA).select("file_path", "line_number")
         fresh = rejects.join(known, ["file_path", "line_number"], "left_anti")
         fresh.write.mode("append").option("compression", "zstd").parquet(rejects_path)
+    return written
 
 
 def _without_stored_undated(newest: DataFrame, stored: DataFrame) -> DataFrame:

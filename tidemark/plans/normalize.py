@@ -19,6 +19,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.dates import leading_iso_date
 from tidemark.functions.json import is_json_object
@@ -136,6 +137,13 @@ def release(normalized: Normalized) -> None:
     normalized.parsed.unpersist()
 
 
+def table_schema(name: str) -> T.StructType:
+    """The columns of a silver table, without building it."""
+    spec = lookup([name])[0]
+    types = spec.column_types()
+    return T.StructType.fromDDL(", ".join(f"{c} {types[c]}" for c in spec.columns))
+
+
 def build_table(bronze: DataFrame, name: str, as_of: datetime) -> DataFrame:
     """One silver table straight from raw rows (no cache)."""
     spec = lookup([name])[0]

@@ -16,9 +16,10 @@ import re
 import time
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,7 +45,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     """A lake table; a missing table reads as empty when ``schema`` is given."""
     restore_table(spark, path)
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.parquet(_literal(path))
     except AnalysisException:
         if schema is None:
             raise
@@ -57,7 +58,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def table_exists(spark: SparkSession, path: str) -> bool:
     restore_table(spark, path)
     try:
-        spark.read.parquet(path)
+        spark.read.parquet(_literal(path))
     except AnalysisException:
         return False
     return True
@@ -100,20 +101,46 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+@dataclass
+class Written:
+    """Rows written beside a table, ready to be put in its place by ``publish``."""
+
+    spark: SparkSession
+    path: str
+    folder: str
+    partition_by: str | None
+    inserted: int = 0
+    updated: int = 0
+
+
+def write_beside(df: DataFrame, path: str, partition_by: str | None = None) -> Written:
+    """Write the next contents of the table at ``path``, or of the partitions present in
+    ``df``, without touching the table."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    written = Written(df.sparkSession, path, f"{parent}/_next-{time.time_ns()}-{uuid.uuid4().hex[:8]}/{name}", partition_by)
+    write_table(df, written.folder, partition_by)
+    return written
+
+
+def publish(written: Written) -> None:
+    """Put written rows in place of the table, or of the partitions they have."""
+    spark, path = written.spark, written.path
+    replaced = written.folder.replace("/_next-", "/_replaced-")
+    parts = [""]
+    if written.partition_by:
+        parts = [f"/{f.rpartition('/')[2]}" for f in _folders(spark, f"{_literal(written.folder)}/*=*")]
+    for part in parts:
+        if _folders(spark, _literal(path + part)):
+            _rename(spark, path + part, replaced + part)
+        _rename(spark, written.folder + part, path + part)
+
+
 def replace_folders(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Put ``df`` in place of the table at ``path``, or of the partitions present in ``df``.
 
     All rows are written before anything is replaced.
     """
-    spark = df.sparkSession
-    parent, _, name = path.rstrip("/").rpartition("/")
-    run = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    written, replaced = f"{parent}/_next-{run}/{name}", f"{parent}/_replaced-{run}/{name}"
-    write_table(df, written, partition_by)
-    for part in [f"/{f.rpartition('/')[2]}" for f in _folders(spark, f"{written}/*=*")] if partition_by else [""]:
-        if _folders(spark, _literal(path + part)):
-            _rename(spark, path + part, replaced + part)
-        _rename(spark, written + part, path + part)
+    publish(write_beside(df, path, partition_by))
 
 
 def restore_table(spark: SparkSession, path: str) -> None:
@@ -154,10 +181,10 @@ def stage(df: DataFrame, staging_dir: str, partition_by: str | None = None) -> D
     """Write ``df`` below ``staging_dir`` and read it back, cutting its lineage."""
     path = f"{staging_dir.rstrip('/')}/{uuid.uuid4().hex}"
     write_table(df, path, partition_by)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.parquet(_literal(path)).select(*df.columns)
 
 
-def merge_into_table(
+def write_merged(
     source: DataFrame,
     path: str,
     keys: Sequence[str],
@@ -167,31 +194,47 @@ def merge_into_table(
     version: str = "source_date",
     schema: T.StructType | None = None,
     stage_source: bool = True,
-) -> None:
-    """Newer-wins merge of ``source`` (one row per key) into the table at ``path``.
+    touched: Sequence[object] | None = None,
+) -> Written | None:
+    """Merge ``source`` (one row per key) with the table at ``path`` by newer-wins and write the
+    result beside it; ``publish`` then puts it in place. None if there is nothing to change.
 
     When the partition column is part of the key only the source's partitions are read and
-    rewritten; otherwise the whole table is rewritten. A missing table is created. The
-    source is staged first unless ``stage_source`` is False (for sources that are cheap to
-    recompute, such as projections of a cached frame).
+    rewritten; ``touched`` names them where the caller knows them. Otherwise the whole table is
+    rewritten. The source is staged first unless ``stage_source`` is False (for sources that
+    are cheap to recompute, such as projections of a cached frame). Inserted and updated rows
+    are counted while the result is written.
     """
     spark = source.sparkSession
     schema = schema or source.schema
+    counts = Observation()
     if not table_exists(spark, path):
         # Nothing to merge with: every source row is an insert.
-        write_table(source.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), path, partition_by)
-        return
-    if stage_source:
-        source = stage(source, staging_dir)
-    prune = partition_by is not None and partition_by in keys
-    target = read_table(spark, path, schema)
-    if prune:
-        touched = touched_partitions(source, partition_by)
-        if not touched:
-            return
-        target = target.filter(partition_filter(partition_by, touched))
-    merged = upsert(target, source, keys, version=version, null_safe=null_safe)
-    replace_folders(merged, path, partition_by)
+        rows = source.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        written = write_beside(rows.observe(counts, F.count(F.lit(1)).alias("insert"), F.lit(0).alias("update")), path, partition_by)
+    else:
+        if stage_source:
+            source = stage(source, staging_dir)
+        target = read_table(spark, path, schema)
+        if partition_by is not None and partition_by in keys:
+            touched = touched_partitions(source, partition_by) if touched is None else touched
+            if not touched:
+                return None
+            target = target.filter(partition_filter(partition_by, touched))
+        merged = upsert(target, source, keys, version=version, null_safe=null_safe, action="__action")
+        tally = [F.count_if(F.col("__action") == a).alias(a) for a in ("insert", "update")]
+        written = write_beside(merged.observe(counts, *tally).drop("__action"), path, partition_by)
+    found = counts.get
+    written.inserted, written.updated = int(found["insert"]), int(found["update"])
+    return written
+
+
+def merge_into_table(source: DataFrame, path: str, keys: Sequence[str], staging_dir: str, **options) -> Written | None:
+    """``write_merged``, published at once; a missing table is created."""
+    written = write_merged(source, path, keys, staging_dir, **options)
+    if written:
+        publish(written)
+    return written
 
 
 _YEAR_LIST = re.compile(r"^\s*\d+\s*(,\s*\d+\s*)*$")
@@ -214,7 +257,7 @@ def pruned_table_scan(spark: SparkSession, path: str, years: str | Sequence[int]
     """Four raw-table columns for the chosen years; only those year partitions are read."""
     wanted = parse_years(years) if isinstance(years, str) else list(years)
     return (
-        spark.read.parquet(path)
+        spark.read.parquet(_literal(path))
         .filter(F.col("fiscal_year").isin(wanted))
         .select("project_num", "fiscal_year", "data_object", "source_date")
     )
