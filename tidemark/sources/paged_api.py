@@ -217,6 +217,12 @@ class PagedApiReader(DataSourceReader):
 
     def __init__(self, options: dict):
         self.options = options
+        if "slices" in options:
+            self.slices = [
+                SlicePartition(s["run_id"], s["fiscal_year"], json.dumps(s["criteria"]), options.get("include_fields"))
+                for s in json.loads(options["slices"])
+            ]
+            return
         years = [int(y) for y in options["years"].split(",")]
         criteria = options.get("criteria", "[{}]")
         slices = json.loads(criteria) if criteria.strip().startswith("[") else [json.loads(criteria)]
@@ -242,7 +248,8 @@ class PagedApiDataSource(DataSource):
     """``spark.read.format("paged_grant_api")`` with options ``url``, ``years`` (comma list),
     optional ``criteria`` (a JSON object, or a JSON list of objects to split a year into
     finer slices), ``include_fields`` (JSON list), ``run_id`` and ``delay`` (seconds between
-    requests for the whole source). Rows have ``PAGE_ROW_SCHEMA``; pass them to ``records``
+    requests for the whole source). ``slices`` takes the place of ``years``, ``criteria`` and
+    ``run_id``: a JSON list of objects with run_id, fiscal_year and criteria. Rows have ``PAGE_ROW_SCHEMA``; pass them to ``records``
     and ``run_manifest``. Stage the result once: reading it again requests the pages again."""
 
     @classmethod
