@@ -114,16 +114,41 @@ def features() -> dict[str, Column]:
     }
 
 
+def loosely_written(matches: DataFrame) -> DataFrame:
+    """Exact matches as people write them who avoid the exact format, in place of ``match``.
+
+    Signs are written out, separators change and the country's prefix goes; which of the forms
+    a match takes depends on its hash.
+    """
+    form = F.pmod(F.xxhash64("match", F.lit("form")), F.lit(2))
+    written, match = F.when(form == 0, F.lit(" (at) ")).otherwise("[at]"), F.col("match")
+    stop = F.when(form == 0, F.lit(" (dot) ")).otherwise(".")
+    email = F.concat_ws("", F.split_part(match, F.lit("@"), F.lit(1)), written, F.replace(F.split_part(match, F.lit("@"), F.lit(2)), F.lit("."), stop))
+    local = F.regexp_replace(match, r"^\+[0-9]{1,3}[ ./-]+|^\+", "")
+    loose = (
+        F.when(F.col("kind") == "email", email)
+        .when(F.col("kind") == "ip", F.replace(match, F.lit("."), F.when(form == 0, F.lit("[.]")).otherwise(",")))
+        .when(F.col("kind") == "card", F.regexp_replace(match, "[ -]", "."))
+        .otherwise(F.when(form == 0, F.regexp_replace(local, "[ .-]+", "-")).otherwise(local))
+    )
+    return matches.withColumn("match", loose)
+
+
 def train(candidates: DataFrame, names: list[str]) -> tuple[GBTClassificationModel, float] | None:
     """Boosted trees that tell confirmed candidates from others, with a threshold.
 
-    Candidates that overlap an exact match are confirmed. All of them count: they are summed
-    per combination of features first, of which there are few. The threshold is the lowest
-    that keeps ``PRECISION`` on the fifth of the candidates that the trees have not seen.
-    Without confirmed and other candidates there is nothing to learn, and no model.
+    Candidates that overlap an exact match are confirmed, and so are loosely written exact
+    matches. All of them count: they are summed per combination of features first, of which
+    there are few. A combination that is confirmed as often as not counts as confirmed, since
+    what is not confirmed may be personal data too. The threshold is the lowest that keeps
+    ``PRECISION`` on the fifth of the candidates that the trees have not seen. Without
+    confirmed and other candidates there is nothing to learn, and no model.
     """
     unseen = (F.pmod(F.xxhash64("match"), F.lit(5)) == 0).alias("unseen")
-    examples = candidates.groupBy(*names, F.col("confirmed").cast("double").alias("label"), unseen).agg(F.count("*").cast("double").alias("weight"))
+    tallied = candidates.groupBy(*names, unseen).agg(F.count_if("confirmed").alias("yes"), F.count_if(~F.col("confirmed")).alias("no"))
+    no = F.when(F.col("no") > F.col("yes"), F.col("no")).otherwise(0)
+    labels = [F.struct(F.lit(label).alias("label"), n.cast("double").alias("weight")) for label, n in ((1.0, F.col("yes")), (0.0, no))]
+    examples = tallied.select(*names, "unseen", F.inline(F.array(*labels))).where("weight > 0")
     examples = saved(VectorAssembler(inputCols=names, outputCol="features").transform(examples).select("features", "label", "unseen", "weight").coalesce(1))
     seen = examples.where("not unseen")
     if seen.select("label").distinct().count() < 2:
@@ -139,6 +164,21 @@ def train(candidates: DataFrame, names: list[str]) -> tuple[GBTClassificationMod
     return (model, best) if best is not None else None
 
 
+def first_of_overlapping(chosen: DataFrame) -> DataFrame:
+    """Candidates (_row, start, end, kind) that overlap no earlier one that is kept itself.
+
+    ``_apart`` is true for those that overlap no earlier one at all; each of them begins a
+    chain, which is settled by itself.
+    """
+    order = Window.partitionBy("_row").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chained = chosen.withColumn("_chain", F.count_if("_apart").over(order))
+    span = F.struct("start", (-F.col("end")).alias("less"), "kind", "end")
+    chains = chained.groupBy("_row", "_chain").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    first = F.slice("spans", 1, 1)
+    kept = F.aggregate(F.slice("spans", 2, F.size("spans")), first, lambda a, s: F.when(F.element_at(a, -1)["end"] <= s["start"], F.array_append(a, s)).otherwise(a))
+    return chains.select("_row", F.inline(kept))
+
+
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text, with the spans of personal data in every whole text.
 
@@ -155,17 +195,15 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     found = saved(found.withColumn("confirmed", overlaps_exact()).withColumns({k: F.when(~F.col("exact"), v) for k, v in made.items()}))
     loose = found.where("not exact")
     kept = found.where("kind is null or exact").select("_row", "_doc", "start", "end", "kind", "exact")
-    trained = train(loose, list(made))
+    rewritten = loosely_written(found.where("exact")).withColumn("confirmed", F.lit(True)).withColumns(made)
+    trained = train(loose.unionByName(rewritten), list(made))
     if trained:
         model, threshold = trained
         scored = model.transform(VectorAssembler(inputCols=list(made), outputCol="features").transform(loose.where("not confirmed")))
         earlier = Window.partitionBy("_row").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
-        selected = (
-            scored.where(vector_to_array("probability")[1] >= threshold)
-            .withColumn("_reached", F.max("end").over(earlier))
-            .where("_reached is null or _reached <= start")
-        )
-        kept = kept.union(selected.select("_row", "_doc", "start", "end", "kind", "exact"))
+        chosen = scored.where(vector_to_array("probability")[1] >= threshold).withColumn("_reached", F.max("end").over(earlier))
+        selected = first_of_overlapping(chosen.withColumn("_apart", F.coalesce(F.col("_reached") <= F.col("start"), F.lit(True))))
+        kept = kept.union(selected.select("_row", F.lit(None).cast(found.schema["_doc"].dataType), "start", "end", "kind", F.lit(False)))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int").alias("kind_order")
     span = F.when(F.col("kind").isNotNull(), F.struct("start", order, "end", "kind"))
     return (
