@@ -62,3 +62,40 @@ def test_jobs_add_up_over_the_tables(spark, data_dir):
     networks = jobs.investigator_networks(spark, sf).toPandas()
     assert networks.profile_id.is_unique and (networks.groupby("network_id").size() == networks.groupby("network_id").investigators.first()).all()
     assert jobs.spending_category_trend(spark, sf).count() > 0
+
+
+def test_funding_periods_break_after_the_gap(spark):
+    keys = "project_num string, fiscal_year int, "
+    day = date.fromisoformat
+    awards = [
+        ("A", day("2020-01-01"), day("2020-12-31"), 10),
+        ("B", day("2020-02-01"), day("2020-03-01"), None),
+        ("C", day("2021-03-31"), day("2021-06-30"), 5),  # 90 days after A ends
+        ("D", day("2021-09-29"), day("2021-12-31"), None),  # 91 days after C ends
+        ("E", day("2021-05-01"), day("2021-04-01"), 99),
+        ("F", None, day("2030-01-01"), 99),
+    ]
+    projects = spark.createDataFrame([(n, 2024, *rest) for n, *rest in awards], keys + "budget_start_date date, budget_end_date date, award_amount long")
+    people = spark.createDataFrame([(n, 2024, 1) for n in "ABCDEF"] + [("C", 2024, 2), (None, 2024, 2), ("E", 2024, 3)], keys + "profile_id long")
+    found = {tuple(r) for r in outcomes.investigator_funding_periods(people, projects).collect()}
+    assert found == {
+        (1, day("2020-01-01"), day("2021-06-30"), 3, 15),
+        (1, day("2021-09-29"), day("2021-12-31"), 1, None),
+        (2, day("2021-03-31"), day("2021-06-30"), 1, 5),
+    }
+
+
+def test_missing_applications_name_the_layer_that_dropped_them(spark):
+    lines = landed(
+        spark,
+        (4, "000000", {"appl_id": 1}),
+        (11, "000000", {"appl_id": 2, "subproject_id": "7"}),
+        (11, "000001", {"appl_id": 3}),
+        (4, "000000", {"appl_id": 4}),
+        (4, "000000", {"appl_id": "x"}),
+    )
+    stored = [(2024, {"appl_id": 3}, 11), (2023, {"appl_id": 4}, 4)]  # 4 is stored under another file year, but loses to 3
+    rows = [("P", year, json.dumps({"project_num": "P", "fiscal_year": 2024, **r}), date(2026, 1, d), AS_OF) for year, r, d in stored]
+    raw = spark.createDataFrame(rows, "project_num string, fiscal_year int, data_object string, source_date date, ingestion_datetime timestamp")
+    found = {tuple(r) for r in outcomes.missing_applications(lines.union(lines), raw, AS_OF).collect()}
+    assert found == {(1, "P", 2024, None, "bronze", 3), (2, "P", 2024, "7", "bronze", 3), (4, "P", 2024, None, "silver", 3)}

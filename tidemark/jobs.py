@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import dates, json, keys, paths
 from tidemark.operators import conform, dedup, ids, merge, profile
-from tidemark.plans import analytics, bronze, gold, lake, normalize, outcomes, refresh, search_documents, silver
+from tidemark.plans import analytics, bronze, gold, lake, normalize, outcomes, refresh, related, search_documents, silver
 from tidemark.plans.grant_model import PROJECT_KEY, SILVER_PROJECTS
 from tidemark.session import new_run_dir, resolve_as_of
 from tidemark.sources import tables
@@ -426,6 +426,26 @@ def application_history(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     return outcomes.application_history(_table(spark, tables_dir, "landing_lines"), resolve_as_of(spark, as_of))
 
 
+def investigator_funding_periods(spark: SparkSession, tables_dir: str, max_gap: int = 90, as_of=None) -> DataFrame:
+    """Periods in which each investigator was funded with no gap of more than ``max_gap`` days."""
+    t = _silver(spark, tables_dir, ["silver_investigators", "silver_projects"], as_of)
+    return outcomes.investigator_funding_periods(t["silver_investigators"], t["silver_projects"], max_gap)
+
+
+def related_projects(spark: SparkSession, tables_dir: str, k: int = 10, as_of=None) -> DataFrame:
+    """For every core project the ``k`` others closest to it in research terms."""
+    t = _silver(spark, tables_dir, ["silver_terms", "silver_projects"], as_of)
+    return related.related_projects(t["silver_terms"], t["silver_projects"], new_run_dir(spark, "related"), k)
+
+
+def missing_applications(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Landed applications that silver lacks after a load of all landing lines: the layer that
+    dropped each, and the application kept instead."""
+    stamp, lines = resolve_as_of(spark, as_of), _table(spark, tables_dir, "landing_lines")
+    loaded = bronze.bronze_upsert(_table(spark, tables_dir, "bronze_projects"), lines, stamp)
+    return outcomes.missing_applications(lines, tables.stage(loaded, new_run_dir(spark, "missing")), stamp)
+
+
 # ----------------------------------------------------------------- identifiers and gold
 
 

@@ -1,4 +1,5 @@
-"""Grants over their whole life: outcomes, networks of investigators, component costs, history."""
+"""Grants over their whole life: outcomes, networks and funding periods of investigators,
+component costs, history, and applications that never reached the silver tables."""
 
 from __future__ import annotations
 
@@ -11,7 +12,7 @@ from tidemark.operators.components import connected_components
 from tidemark.operators.dedup import latest_per_key, newest_first
 from tidemark.plans.bronze import classified_lines
 from tidemark.plans.grant_model import PROJECT_KEY, SILVER_PROJECTS, parse_schema
-from tidemark.plans.normalize import table_rows
+from tidemark.plans.normalize import build_table, object_payloads, table_rows
 
 PK = list(PROJECT_KEY)
 
@@ -64,6 +65,30 @@ def investigator_networks(investigators: DataFrame, projects: DataFrame) -> Data
     return joined.select("profile_id", "network_id", "investigators", F.coalesce("awards", F.lit(0)).cast("long").alias("awards"), "total_funding")
 
 
+def investigator_funding_periods(investigators: DataFrame, projects: DataFrame, max_gap: int = 90) -> DataFrame:
+    """Per investigator, the periods of awards with no more than ``max_gap`` days between them:
+    first and last day, number of awards and their sum. Awards without both budget dates, or
+    that end before they start, are left out.
+
+    Awards that start on one day are added up first, so an investigator's window holds at most
+    one row per day."""
+    dated = projects.select(*PK, "budget_start_date", "budget_end_date", "award_amount").filter("budget_start_date <= budget_end_date")
+    awards = investigators.select("profile_id", *PK).distinct().join(dated, PK)
+    days = awards.groupBy("profile_id", "budget_start_date").agg(
+        F.max("budget_end_date").alias("until"), F.count("*").alias("awards"), F.sum("award_amount").alias("funding")
+    )
+    in_time = Window.partitionBy("profile_id").orderBy("budget_start_date")
+    covered = F.max("until").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.date_diff("budget_start_date", covered) > max_gap, F.lit(True)).cast("int")
+    numbered = days.withColumn("opens", opens).withColumn("period", F.sum("opens").over(in_time))
+    return numbered.groupBy("profile_id", "period").agg(
+        F.min("budget_start_date").alias("funded_from"),
+        F.max("until").alias("funded_to"),
+        F.sum("awards").alias("awards"),
+        F.sum("funding").alias("total_funding"),
+    ).drop("period")
+
+
 def _applications(lines: DataFrame, as_of: datetime) -> DataFrame:
     """Valid landing lines as silver project rows, one per line, with file and payload."""
     valid = classified_lines(lines, as_of).filter(F.col("reason").isNull())
@@ -96,3 +121,22 @@ def application_history(lines: DataFrame, as_of: datetime) -> DataFrame:
     state = F.struct(*values)
     changed = versions.withColumn("__same", state.eqNullSafe(F.lag(state).over(in_time))).filter(~F.col("__same"))
     return changed.select("appl_id", F.col("source_date").alias("valid_from"), F.lead("source_date").over(in_time).alias("valid_to"), *values)
+
+
+def missing_applications(lines: DataFrame, raw: DataFrame, as_of: datetime) -> DataFrame:
+    """Landed applications that no silver project row has, with the layer that dropped them.
+
+    ``raw`` is the raw table after these lines were loaded. ``lost_at`` is ``bronze`` if no
+    payload there has the application, else ``silver``; ``kept_appl_id`` is the application
+    that silver holds under the same project and year. Key and subproject are those of the
+    newest landed version."""
+    needed = [*PK, "appl_id", "subproject_id", "source_date", "__file", "__payload"]
+    landed = latest_per_key(_applications(lines, as_of).select(*needed), ["appl_id"], newest_first("source_date", ["__file", "__payload"]))
+    projects = build_table(raw, "silver_projects", as_of)
+    missing = landed.join(projects.select("appl_id"), "appl_id", "left_anti")
+    stored = object_payloads(raw).select(F.from_json("data_object", "appl_id bigint").getField("appl_id").alias("appl_id"))
+    missing = missing.join(stored.distinct().withColumn("__stored", F.lit(True)), "appl_id", "left")
+    kept = projects.select(F.col("project_num").alias("__num"), F.col("fiscal_year").alias("__year"), F.col("appl_id").alias("kept_appl_id"))
+    same_key = F.col("project_num").eqNullSafe(F.col("__num")) & F.col("fiscal_year").eqNullSafe(F.col("__year"))
+    lost_at = F.when(F.col("__stored"), "silver").otherwise("bronze").alias("lost_at")
+    return missing.join(kept, same_key, "left").select("appl_id", *PK, "subproject_id", lost_at, "kept_appl_id")
