@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import dates, json, keys, paths
 from tidemark.operators import conform, dedup, ids, merge, profile
-from tidemark.plans import analytics, bronze, gold, lake, normalize, outcomes, refresh, related, search_documents, silver
+from tidemark.plans import analytics, bronze, gold, lake, normalize, outcomes, refresh, related, search_documents, silver, upkeep
 from tidemark.plans.grant_model import PROJECT_KEY, SILVER_PROJECTS
 from tidemark.session import new_run_dir, resolve_as_of
 from tidemark.sources import tables
@@ -747,6 +747,31 @@ def lake_reports(spark: SparkSession, tables_dir: str, as_of=None, lake_dir: str
     return lake.write_reports(standing)
 
 
+def withdraw_extracts(
+    spark: SparkSession, tables_dir: str, first_date: str = "2025-10-05", last_date: str = "2026-01-04", as_of=None, lake_dir: str | None = None
+) -> DataFrame:
+    """Take the extracts dated from ``first_date`` to ``last_date`` out of a lake and restore the
+    grants they had replaced; returns the raw table afterwards."""
+    stamp = resolve_as_of(spark, as_of)
+    standing = lake.Lake(spark, lake_dir or new_run_dir(spark, "withdraw"))
+    standing.start(_table(spark, tables_dir, "bronze_projects"))
+    if not lake.has_silver(standing):
+        standing.refresh(stamp)
+    first, last = date.fromisoformat(first_date), date.fromisoformat(last_date)
+    upkeep.withdraw_extracts(standing, _table(spark, tables_dir, "landing_lines"), first, last, stamp)
+    return standing.bronze()
+
+
+def lake_maintenance(
+    spark: SparkSession, tables_dir: str, target_mb: int = 128, replaced_before: datetime | None = None, as_of=None, lake_dir: str | None = None
+) -> DataFrame:
+    """Load all landing lines into a lake, then merge its small files; per table its rows and
+    data files before and after."""
+    standing = lake.Lake(spark, lake_dir or new_run_dir(spark, "upkeep"))
+    incremental_refresh(spark, tables_dir, as_of=as_of, lake_dir=standing.folder)
+    return upkeep.maintain(standing, target_mb, replaced_before or datetime.now(timezone.utc))
+
+
 def grant_search_documents(spark: SparkSession, tables_dir: str, as_of=None, lake_dir: str | None = None) -> DataFrame:
     """Write one search document per grant as JSON lines and return the documents."""
     stamp = resolve_as_of(spark, as_of)

@@ -148,6 +148,22 @@ def merge_outcomes(target: DataFrame, lines: DataFrame, as_of: datetime) -> Data
     return merge_actions(target, latest_lines(lines, as_of), list(BRONZE_KEY))
 
 
+def withdrawn_path(bronze_path: str) -> str:
+    """The table beside the raw table that names withdrawn extracts by first and last date."""
+    return f"{bronze_path}_withdrawn"
+
+
+def accepted_lines(lines: DataFrame, bronze_path: str) -> DataFrame:
+    """Landing lines without those of extracts that were withdrawn from the raw table."""
+    path = withdrawn_path(bronze_path)
+    if not table_exists(lines.sparkSession, path):
+        return lines
+    date = file_name_date(F.col("file_path"))
+    for first, last in read_table(lines.sparkSession, path).select("first_date", "last_date").distinct().collect():
+        lines = lines.filter(~F.coalesce(date.between(first, last), F.lit(False)))
+    return lines
+
+
 def ingest_lines(
     lines: DataFrame,
     bronze_path: str,
@@ -160,8 +176,9 @@ def ingest_lines(
 
     Only lines of the chosen file years are read; only the year partitions the lines touch
     are rewritten. Rejected lines are appended to ``rejects_path`` when given. Rerunning with
-    the same lines changes nothing.
+    the same lines changes nothing. Lines of withdrawn extracts are skipped.
     """
+    lines = accepted_lines(lines, bronze_path)
     if years is not None:
         lines = lines.filter(file_year(F.col("file_path")).isin(list(years)))
     # One pass settles both: the newest line per key, and every reject under a key of its own.

@@ -17,9 +17,10 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,9 @@ BRONZE_SCHEMA = T.StructType(
     ]
 )
 
+# Folder name that Spark gives to rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_source_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table given as ``<tables_dir>/<name>.parquet``."""
@@ -60,7 +64,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(_literal(path))
     except AnalysisException:
-        return False
+        # A table whose partitions have all been emptied is still there.
+        return bool(_folders(spark, f"{_literal(path)}/*=*"))
     return True
 
 
@@ -113,12 +118,18 @@ class Written:
     updated: int = 0
 
 
-def write_beside(df: DataFrame, path: str, partition_by: str | None = None) -> Written:
+def write_beside(df: DataFrame, path: str, partition_by: str | None = None, touched: Sequence[object] = ()) -> Written:
     """Write the next contents of the table at ``path``, or of the partitions present in
-    ``df``, without touching the table."""
+    ``df``, without touching the table. Partitions in ``touched`` that ``df`` has no rows of
+    become empty."""
     parent, _, name = path.rstrip("/").rpartition("/")
     written = Written(df.sparkSession, path, f"{parent}/_next-{time.time_ns()}-{uuid.uuid4().hex[:8]}/{name}", partition_by)
     write_table(df, written.folder, partition_by)
+    for value in touched:
+        # An empty folder takes the place of the old one, so restore_table won't bring that back.
+        path_of = written.spark._jvm.org.apache.hadoop.fs.Path
+        folder = path_of(f"{written.folder}/{partition_by}={NULL_PARTITION if value is None else value}")
+        folder.getFileSystem(written.spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return written
 
 
@@ -195,6 +206,7 @@ def write_merged(
     schema: T.StructType | None = None,
     stage_source: bool = True,
     touched: Sequence[object] | None = None,
+    without: Column | None = None,
 ) -> Written | None:
     """Merge ``source`` (one row per key) with the table at ``path`` by newer-wins and write the
     result beside it; ``publish`` then puts it in place. None if there is nothing to change.
@@ -203,7 +215,8 @@ def write_merged(
     rewritten; ``touched`` names them where the caller knows them. Otherwise the whole table is
     rewritten. The source is staged first unless ``stage_source`` is False (for sources that
     are cheap to recompute, such as projections of a cached frame). Inserted and updated rows
-    are counted while the result is written.
+    are counted while the result is written. Stored rows of the touched partitions for which
+    ``without`` holds are taken out before the merge, whatever their version.
     """
     spark = source.sparkSession
     schema = schema or source.schema
@@ -221,9 +234,16 @@ def write_merged(
             if not touched:
                 return None
             target = target.filter(partition_filter(partition_by, touched))
+        else:
+            touched = None
+        if without is not None:
+            target = target.filter(~F.coalesce(without, F.lit(False)))
+            if touched is not None:
+                source = source.filter(partition_filter(partition_by, touched))
         merged = upsert(target, source, keys, version=version, null_safe=null_safe, action="__action")
         tally = [F.count_if(F.col("__action") == a).alias(a) for a in ("insert", "update")]
-        written = write_beside(merged.observe(counts, *tally).drop("__action"), path, partition_by)
+        emptied = touched or () if without is not None else ()
+        written = write_beside(merged.observe(counts, *tally).drop("__action"), path, partition_by, emptied)
     found = counts.get
     written.inserted, written.updated = int(found["insert"]), int(found["update"])
     return written
@@ -237,6 +257,51 @@ def merge_into_table(source: DataFrame, path: str, keys: Sequence[str], staging_
     return written
 
 
+def file_sizes(spark: SparkSession, path: str, partition_by: str | None = None) -> list[tuple]:
+    """``(partition value, data files, bytes)`` of a stored table, from its file listing."""
+    if not table_exists(spark, path):
+        return []
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(_literal(path))
+    part = F.col(partition_by) if partition_by and partition_by in files.columns else F.lit(None)
+    sizes = files.groupBy(part.alias("part")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    return [tuple(r) for r in sizes.collect()]
+
+
+def merge_small_files(spark: SparkSession, path: str, schema: T.StructType, target_bytes: int, partition_by: str | None = None) -> None:
+    """Rewrite the partitions whose files hold less than half of ``target_bytes`` on average into
+    files of at least that size, or into one file. Rows stay as they are, and others are not touched.
+
+    It stops once no partition is left to rewrite, so running it again rewrites nothing."""
+    while True:
+        wanted = {
+            part: max(1, size // target_bytes)
+            for part, files, size in file_sizes(spark, path, partition_by)
+            if files > 1 and files * target_bytes > 2 * size
+        }
+        if not wanted:
+            return
+        rows, groups = read_table(spark, path, schema), F.lit(wanted.get(None, 1))
+        if partition_by:
+            rows = rows.filter(partition_filter(partition_by, list(wanted)))
+            for part, files in wanted.items():
+                groups = F.when(F.col(partition_by).eqNullSafe(F.lit(part)), files).otherwise(groups)
+        # Every (partition, group) goes to one task, and a task writes one file per partition.
+        spread = rows.withColumn("__group", F.pmod(F.monotonically_increasing_id(), groups))
+        by = [partition_by, "__group"] if partition_by else ["__group"]
+        replace_folders(spread.repartition(sum(wanted.values()), *by).drop("__group"), path, partition_by)
+
+
+def replaced_copies(spark: SparkSession, folder: str, before: datetime) -> list[tuple[str, datetime]]:
+    """Folders below ``folder`` that hold what was replaced earlier than ``before``, with the
+    time. No table reads them; deleting them is left to whoever keeps the lake."""
+    found = []
+    for copy in _folders(spark, f"{_literal(folder)}/_replaced-*"):
+        at = datetime.fromtimestamp(int(copy.rpartition("/_replaced-")[2].split("-")[0]) / 1e9, timezone.utc)
+        if at < before:
+            found.append((copy, at))
+    return found
+
+
 _YEAR_LIST = re.compile(r"^\s*\d+\s*(,\s*\d+\s*)*$")
 
 
