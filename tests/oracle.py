@@ -5,18 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from pathlib import Path
 
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "tidemark" / "sql"
 SOURCE_TABLES = ["landing_lines", "bronze_projects", "api_pages", "id_registry"]
 
 
-def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

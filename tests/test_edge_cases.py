@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tidemark.operators.profile import field_coverage, field_types
+from tidemark.operators.profile import field_coverage, field_types, nested_field_paths
 from tidemark.plans.analytics import top_investigators
 from tidemark.plans.bronze import bronze_envelope
 from tidemark.plans.normalize import normalize
@@ -182,3 +182,13 @@ def test_list_elements_are_typed_one_by_one(spark):
     as_of = datetime(2026, 7, 5, tzinfo=timezone.utc)
     assert sorted(r.pmid for r in build_table(raw, "silver_publications", as_of).collect()) == [1, 2]
     assert sorted(r.term_text for r in build_table(raw, "silver_terms", as_of).collect()) == ["a", "b"]
+
+
+def test_records_that_repeat_a_member_name_are_profiled(spark, tmp_path):
+    # Made-up records for the test; "a" is repeated at the top and inside a list.
+    texts = ['{"a":1,"a":"x","b":[{"c":1,"c":null}]}', '{"a":null}']
+    raw = spark.createDataFrame([(t,) for t in texts], "data_object string")
+    assert {tuple(map(str, r)) for r in field_types(raw).collect()} == {("a", "['null', 'string']", "2"), ("b", "['array']", "1")}
+    assert {r.field: (r.populated, r.empty) for r in field_coverage(raw).collect()} == {"a": (1, 1), "b": (1, 0)}
+    paths = {r.path: r.json_types for r in nested_field_paths(raw, str(tmp_path)).collect()}
+    assert paths == {"a": ["null", "string"], "b": ["array"], "b[]": ["object"], "b[].c": ["null"]}

@@ -100,4 +100,4 @@ def test_one_rule_for_json_objects(spark):
     found = lines.select("data_object", is_json_object(F.col("data_object")).alias("a"), is_object.alias("b"), value.alias("v")).collect()
     assert {r.data_object for r in found if r.a} == {r.data_object for r in found if r.b} == set(valid)
     assert [r.v for r in found if r.b] == ["v", "v", None]
-    assert json_records(lines.where("data_object not like '%\"a\": 1, \"a\"%'")).count() == 2
+    assert json_records(lines).count() == 3

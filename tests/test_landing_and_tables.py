@@ -131,3 +131,16 @@ def test_sql_over_tables_binds_tables_and_parameters(spark, data_dir):
     )
     assert result.columns == ["n"]
     assert result.first().n == raw.filter(F.col("fiscal_year") == 2024).count()
+
+
+def test_lines_with_invalid_bytes_are_rejected_and_the_others_load(spark):
+    folder = new_run_dir(spark, "test-bytes")
+    # Deliberately damaged text: a lone continuation byte in the second record.
+    path = os.path.join(_local(folder), "projects_FY2024_2025-06-01_batch0000_010000.jsonl")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "wb") as file:
+        file.write('{"project_num":"Ä"}\n'.encode() + b'{"project_num":"B\x80"}\n{"project_num":"C"}\n')
+    lines = read_landing_files(spark, folder)
+    ingest_lines(lines, f"{folder}/table", f"{folder}/_staging", AS_OF, rejects_path=f"{folder}/rejects")
+    assert {r.project_num for r in read_table(spark, f"{folder}/table", BRONZE_SCHEMA).collect()} == {"Ä", "C"}
+    assert [(r.line_number, r.reason) for r in read_table(spark, f"{folder}/rejects").collect()] == [(2, "malformed")]

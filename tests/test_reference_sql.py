@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle import compare, reference_sql
+from tests.oracle import compare
 from tidemark import jobs
-from tidemark.sql import reference_names
+from tidemark.sql import reference_names, reference_sql
 
 # Jobs whose row order is part of the result.
 ORDERED = {

@@ -19,7 +19,9 @@ from tidemark.functions.json import is_json_object, json_type_name
 def json_records(df: DataFrame, column: str = "data_object") -> DataFrame:
     """``record`` (variant) for every row whose ``column`` is one JSON object, duplicates kept.
 
-    A record that repeats a member name is left out: a variant can't hold it."""
+    Of a member name that a record repeats, the last value counts. The session is told to
+    accept such records, because Spark otherwise can't parse them."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     objects = df.filter(is_json_object(F.col(column)))
     return objects.select(F.try_parse_json(F.col(column)).alias("record")).filter(F.col("record").isNotNull())
 
