@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import ship_package
+from tidemark.session import saved, ship_package
 
 ADDRESS_BITS = 63
 ADDED = ("shard", "shard_depth", "shard_bytes")
@@ -23,43 +23,65 @@ def shard_address(key: Column) -> Column:
     return by_key.bitwiseOR(by_place)
 
 
-def build_directory(rows: DataFrame, max_bytes: int, step: int = 8) -> np.ndarray:
+def _last(start: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """The last address of each bucket."""
+    return start + ((np.int64(1) << (ADDRESS_BITS - depth)) - 1)
+
+
+def _sums_inside(rows: DataFrame, start: np.ndarray, depth: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First address of every cell that has rows, and running totals of bytes and rows before
+    each. A bucket's cells are its parts at the depth ``deeper`` names for it."""
+    shared = rows.sparkSession.sparkContext.broadcast((start, _last(start, depth), ADDRESS_BITS - deeper))
+
+    @F.pandas_udf("long")
+    def cell(addresses: pd.Series) -> pd.Series:
+        first, last, low_bits = shared.value
+        address = addresses.to_numpy()
+        at = np.maximum(np.searchsorted(first, address, side="right") - 1, 0)
+        inside = (first[at] <= address) & (address <= last[at])
+        return pd.Series(address >> low_bits[at] << low_bits[at], dtype="Int64").where(inside)
+
+    cells = rows.select(cell("address").alias("cell"), "bytes").where("cell is not null")
+    found = cells.groupBy("cell").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows")).toArrow()
+    order = np.argsort(found["cell"].to_numpy())
+    sums = np.column_stack([found["bytes"].to_numpy()[order], found["rows"].to_numpy()[order]])
+    return found["cell"].to_numpy()[order], np.vstack([np.zeros((1, 2), np.int64), np.cumsum(sums, axis=0)])
+
+
+def build_directory(rows: DataFrame, max_bytes: int) -> np.ndarray:
     """The shards as an array of (first address, depth, bytes), in order of address.
 
-    ``rows`` has address and bytes. Spark sums the bytes per prefix, ``step`` bits deeper in
-    each pass and only inside buckets that are still too large. The driver holds these sums:
-    at most 2**step for each bucket that exceeds the limit, so their number follows the
-    number of shards and not the number of documents.
+    ``rows`` has address and bytes, and is saved once. In each pass Spark sums the bytes inside
+    the buckets that are still too large, only as many bits deeper as their size asks for. So
+    the driver receives a few sums for each shard, however many documents there are.
     """
-    shards: list[tuple[int, int, int]] = []
-    too_large, depth = [0], 0
-    while too_large:
-        deeper = min(depth + step, ADDRESS_BITS)
-        inside = rows
-        if depth:
-            buckets = rows.sparkSession.createDataFrame([(p,) for p in too_large], "bucket long")
-            inside = rows.join(F.broadcast(buckets), F.shiftright("address", ADDRESS_BITS - depth) == F.col("bucket"), "left_semi")
-        cells = (
-            inside.groupBy(F.shiftright("address", ADDRESS_BITS - deeper).alias("prefix"))
-            .agg(F.sum("bytes"), F.count("*"))
-            .orderBy("prefix")
-            .collect()
-        )
-        sums = np.array([tuple(c) for c in cells], dtype=np.int64).reshape(-1, 3)
-        totals = np.vstack([np.zeros((1, 2), np.int64), np.cumsum(sums[:, 1:], axis=0)])
-        waiting, too_large = [(p, depth) for p in too_large], []
-        while waiting:
-            prefix, bits = waiting.pop()
-            ends = np.searchsorted(sums[:, 0], [prefix << (deeper - bits), (prefix + 1) << (deeper - bits)])
-            size, count = totals[ends[1]] - totals[ends[0]]
-            if size <= max_bytes or count == 1 or bits == ADDRESS_BITS:
-                shards.append((prefix << (ADDRESS_BITS - bits), bits, int(size)))
-            elif bits < deeper:
-                waiting += [(2 * prefix, bits + 1), (2 * prefix + 1, bits + 1)]
-            else:
-                too_large.append(prefix)
-        depth = deeper
-    return np.array(sorted(shards), dtype=np.int64)
+    rows = saved(rows)
+    size, count = rows.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count("*")).first()
+    if size <= max_bytes or count == 1:
+        return np.array([(0, 0, size)], dtype=np.int64)
+    shards, too_large = [], np.array([(0, 0, size)], dtype=np.int64)
+    while len(too_large):
+        start, depth, size = too_large.T
+        # One bit more than even halves would need, since halves are never quite even.
+        needed = np.ceil(np.log2(size / max(max_bytes, 1))).astype(np.int64) + 1
+        limit = np.minimum(depth + np.maximum(needed, 1), ADDRESS_BITS)
+        cells, totals = _sums_inside(rows, start, depth, limit)
+        waiting = []
+        while len(start):
+            ends = np.searchsorted(cells, _last(start, depth), side="right")
+            size, count = (totals[ends] - totals[np.searchsorted(cells, start)]).T
+            settled = (size <= max_bytes) | (count == 1) | (depth == ADDRESS_BITS)
+            found = np.column_stack([start, depth, size])
+            shards.append(found[settled])
+            waiting.append(found[~settled & (depth == limit)])
+            split = ~settled & (depth < limit)
+            start, depth, limit = start[split], depth[split] + 1, limit[split]
+            start = np.concatenate([start, start + (np.int64(1) << (ADDRESS_BITS - depth))])
+            depth, limit = np.tile(depth, 2), np.tile(limit, 2)
+        too_large = np.concatenate(waiting)
+        too_large = too_large[np.argsort(too_large[:, 0])]
+    directory = np.concatenate(shards)
+    return directory[np.argsort(directory[:, 0])]
 
 
 def shard_documents(docs: DataFrame, max_bytes: int = 64 << 20, key: str = "doc_id", text: str = "text") -> DataFrame:
