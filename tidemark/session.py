@@ -71,6 +71,9 @@ def saved(df: DataFrame) -> DataFrame:
 
 
 _SHIPPED_CONF = "tidemark.shippedTo"
+_BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Rows travel to Python workers in batches; without a limit in bytes, 10,000 long texts are one.
+_BATCH_BYTES = 8 << 20
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -80,10 +83,15 @@ def ship_package(spark: SparkSession) -> None:
     When the work folder is a file-system path the package is zipped there once per Spark
     application and added with ``addPyFile``; with a remote work folder the package is
     expected to be deployed with the application.
+
+    Batches of rows sent to Python are also limited in bytes, unless the session sets a limit
+    of its own, so the memory of an executor does not depend on the length of texts.
     """
     import os
     import zipfile
 
+    if spark.conf.get(_BATCH_CONF, None) is None:
+        spark.conf.set(_BATCH_CONF, str(_BATCH_BYTES))
     app = spark.sparkContext.applicationId
     if spark.conf.get(_SHIPPED_CONF, None) == app:
         return
