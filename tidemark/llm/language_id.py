@@ -25,7 +25,7 @@ FAMILIES = {
     "indic": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
 }
 BINS = 4096
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 1 << 18
 # Bytes below 128 that are not letters become spaces.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 

@@ -41,8 +41,10 @@ def _sums_inside(rows: DataFrame, start: np.ndarray, depth: np.ndarray, deeper:
         inside = (first[at] <= address) & (address <= last[at])
         return pd.Series(address >> low_bits[at] << low_bits[at], dtype="Int64").where(inside)
 
-    cells = rows.select(cell("address").alias("cell"), "bytes").where("cell is not null")
+    cells = rows.select(cell("address").alias("cell"), "bytes")
     found = cells.groupBy("cell").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows")).toArrow()
+    # One row has no cell. A filter in Spark would be pushed down and call the function twice.
+    found = found.filter(found["cell"].is_valid())
     order = np.argsort(found["cell"].to_numpy())
     sums = np.column_stack([found["bytes"].to_numpy()[order], found["rows"].to_numpy()[order]])
     return found["cell"].to_numpy()[order], np.vstack([np.zeros((1, 2), np.int64), np.cumsum(sums, axis=0)])
