@@ -161,3 +161,97 @@ def test_data_source_registers_with_its_schema(spark):
     spark.dataSource.register(PagedApiDataSource)
     reader = spark.read.format("paged_grant_api").options(url="http://api.invalid/search", years="2024")
     assert reader.load().columns == PAGE_ROW_FIELDS
+
+
+class FakeTime:
+    """A clock that only moves when someone sleeps, or when an answer takes its time."""
+
+    def __init__(self, now: float):
+        self.now = now
+
+    def clock(self) -> float:
+        return self.now
+
+    def sleep(self, seconds: float) -> None:
+        assert seconds > 0
+        self.now += seconds
+
+
+def test_no_two_requests_of_all_slices_are_closer_than_the_delay():
+    from tidemark.sources.paged_api import PagedApiReader
+
+    reader = PagedApiReader({"url": "http://api.invalid/search", "years": "2020,2021,2022,2023,2024", "delay": "1.5"})
+    reader.clock = lambda: 1000.0
+    sent = []
+    for i, part in enumerate(reader.partitions()):
+        time = FakeTime(1000.0 + (0, 0, 3.7, 0.1, 40)[i])  # tasks start when they get a core
+
+        def answer(offset, attempt, time=time, i=i):
+            sent.append(time.now)
+            time.now += 0.3 * (i + 1)
+            if attempt < 3 and offset == 500:
+                return Answer((429, 503, None, 500, 429)[i], None, "made up for the test")
+            return _page(500, 2000, offset)
+
+        reader.transport_factory = lambda options, partition, answer=answer: answer
+        reader.clock, reader.sleep = time.clock, time.sleep
+        assert sum(row[0] == "record" for row in reader.read(part)) == 2000
+    sent.sort()
+    assert len(sent) == 5 * 6
+    assert min(b - a for a, b in zip(sent, sent[1:])) > 1.5 - 1e-6
+
+
+def test_landed_pages_are_not_requested_again(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from tidemark.sources.landing import landed_pages, read_landed_pages, write_pages
+    from tidemark.sources.paged_api import PAGE_ROW_SCHEMA, PagedApiReader
+
+    as_of, folder = datetime(2026, 7, 5, tzinfo=timezone.utc), str(tmp_path / "landing")
+    working = {2023: 2, 2024: 0}  # pages that each year delivers before it fails
+    totals = {2023: 1700, 2024: 600}
+
+    def extract() -> list:
+        asked = []
+        reader = PagedApiReader({"url": "http://api.invalid/search", "years": "2023,2024", "run_id": "4", "delay": "0",
+                                 "landed": landed_pages(spark, folder, as_of)})
+
+        def transport(options, part):
+            def answer(offset, attempt):
+                asked.append((part.fiscal_year, offset))
+                if offset // 500 >= working[part.fiscal_year]:
+                    return Answer(404, None, "made up for the test")
+                total = totals[part.fiscal_year]
+                return _page(max(0, min(500, total - offset)), total, offset)
+            return answer
+
+        reader.transport_factory = transport
+        rows = [row for part in reader.partitions() for row in reader.read(part)]
+        write_pages(records(spark.createDataFrame(rows, PAGE_ROW_SCHEMA)), folder, as_of)
+        return asked
+
+    assert extract() == [(2023, 0), (2023, 500), (2023, 1000), (2024, 0)]
+    working.update({2023: 9, 2024: 9})
+    assert extract() == [(2023, 1000), (2023, 1500), (2024, 0), (2024, 500)]
+    assert extract() == []
+    landed = [json.loads(r.value)["appl_id"] for r in read_landed_pages(spark, folder).where("fiscal_year = 2023").collect()]
+    assert sorted(landed) == list(range(1700))
+
+
+def test_the_last_page_before_the_cap_tells_whether_records_remain():
+    asked = []
+
+    def transport(offset, attempt):
+        asked.append(offset)
+        return _page(500, 20_000, offset)
+
+    *_, outcome = page_slice(1, 2024, transport, landed={offset: 500 for offset in range(0, 15_000, 500)})
+    assert asked == [14_500] and outcome["truncated"]
+
+
+def test_searches_of_one_year_are_runs_of_their_own():
+    from tidemark.sources.paged_api import PagedApiReader
+
+    reader = PagedApiReader({"url": "http://api.invalid/search", "years": "2024", "run_id": "10",
+                             "criteria": '[{"agencies": ["A"]}, {"agencies": ["B"]}]'})
+    assert [(p.run_id, p.criteria) for p in reader.partitions()] == [(10, '{"agencies": ["A"]}'), (11, '{"agencies": ["B"]}')]

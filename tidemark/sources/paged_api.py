@@ -17,9 +17,10 @@ slice.
 from __future__ import annotations
 
 import json
+import math
 import time
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -60,17 +61,51 @@ def _row(kind: str, run_id, year, **values) -> dict:
     return row
 
 
+class RequestTurns:
+    """The moments at which one slice may send a request: ``first``, then every ``interval`` seconds.
+
+    Slices whose first moments differ by ``delay``, with an interval of ``delay`` times their
+    number, never send two requests within ``delay``, whenever their tasks start, and however
+    often they retry. The clocks of the executors must agree.
+    """
+
+    def __init__(self, first: float, interval: float, clock: Callable[[], float] = time.time, sleep: Callable[[float], None] = time.sleep):
+        self.first, self.interval, self.clock, self.sleep = first, interval, clock, sleep
+        self.turn = 0
+
+    def wait(self) -> None:
+        if not self.interval:
+            return
+        self.turn = max(self.turn, math.ceil((self.clock() - self.first) / self.interval))
+        moment = self.first + self.turn * self.interval
+        self.turn += 1
+        while (left := moment - self.clock()) > 0:
+            self.sleep(left)
+
+
 def page_slice(
     run_id: int,
     fiscal_year: int,
     transport: Callable[[int, int], Answer | None],
     sleep: Callable[[float], None] = time.sleep,
     delay: float = 0.0,
+    landed: Mapping[int, int] | None = None,
 ) -> Iterator[dict]:
     """Page one slice. ``transport(offset, attempt)`` returns the answer or None when there is
-    none. Yields record rows as pages arrive, then one outcome row."""
+    none; it also keeps requests apart. Yields record rows as pages arrive, then one outcome row.
+
+    ``landed`` has the offsets of pages that are landed already, with their number of records.
+    They are not requested again, except for the last page before the offset cap: only its
+    answer tells whether records remain.
+    """
     offset, pages_ok, results_ok, nonempty, truncated = 0, 0, 0, 0, False
     while True:
+        size = (landed or {}).get(offset)
+        if size is not None and size < PAGE_SIZE:
+            break
+        if size is not None and offset + PAGE_SIZE <= OFFSET_CAP:
+            offset += PAGE_SIZE
+            continue
         answer, failure = None, None
         for attempt in range(1, MAX_ATTEMPTS + 1):
             got = transport(offset, attempt)
@@ -106,8 +141,6 @@ def page_slice(
             truncated = total > offset + len(results)
             break
         offset += PAGE_SIZE
-        if delay:
-            sleep(delay)
     yield _row("outcome", run_id, fiscal_year, pages_ok=pages_ok, results_ok=results_ok,
                nonempty_pages=nonempty, failed=False, truncated=truncated, error=None)
 
@@ -204,6 +237,7 @@ class SlicePartition(InputPartition):
     fiscal_year: int
     criteria: str
     include_fields: str | None
+    first_request: float = 0.0
 
 
 def http_transport(options: dict, partition: "SlicePartition") -> Callable[[int, int], Answer | None]:
@@ -212,11 +246,17 @@ def http_transport(options: dict, partition: "SlicePartition") -> Callable[[int,
 
 
 class PagedApiReader(DataSourceReader):
-    # Builds the transport of one slice; replaceable, e.g. with recorded answers.
+    # Builds the transport of one slice; replaceable, e.g. with recorded answers, as is the clock.
     transport_factory = staticmethod(http_transport)
+    clock = staticmethod(time.time)
+    sleep = staticmethod(time.sleep)
 
     def __init__(self, options: dict):
         self.options = options
+        self.delay = float(options.get("delay", "1.0"))
+        self.landed: dict[tuple[int, int], dict[int, int]] = {}
+        for run_id, year, offset, size in json.loads(options.get("landed", "[]")):
+            self.landed.setdefault((run_id, year), {})[offset] = size
         if "slices" in options:
             self.slices = [
                 SlicePartition(s["run_id"], s["fiscal_year"], json.dumps(s["criteria"]), options.get("include_fields"))
@@ -228,29 +268,44 @@ class PagedApiReader(DataSourceReader):
         slices = json.loads(criteria) if criteria.strip().startswith("[") else [json.loads(criteria)]
         run_id = int(options.get("run_id", "0"))
         self.slices = [
-            SlicePartition(run_id, y, json.dumps(c), options.get("include_fields")) for y in years for c in slices
+            SlicePartition(run_id + i, y, json.dumps(c), options.get("include_fields"))
+            for y in years
+            for i, c in enumerate(slices)
         ]
 
     def partitions(self):
-        return self.slices
+        start = self.clock()
+        return [replace(part, first_request=start + i * self.delay) for i, part in enumerate(self.slices)]
 
     def read(self, partition: SlicePartition):
-        opts = self.options
-        # Every slice waits len(slices) x delay between requests, so all slices together stay
-        # within the API's request rate.
-        delay = float(opts.get("delay", "1.0")) * len(self.slices)
-        transport = self.transport_factory(opts, partition)
-        for row in page_slice(partition.run_id, partition.fiscal_year, transport, delay=delay):
+        turns = RequestTurns(partition.first_request, self.delay * len(self.slices), self.clock, self.sleep)
+        ask = self.transport_factory(self.options, partition)
+
+        def transport(offset: int, attempt: int) -> Answer | None:
+            turns.wait()
+            return ask(offset, attempt)
+
+        landed = self.landed.get((partition.run_id, partition.fiscal_year))
+        for row in page_slice(partition.run_id, partition.fiscal_year, transport, self.sleep, self.delay, landed):
             yield tuple(row[f] for f in PAGE_ROW_FIELDS)
 
 
 class PagedApiDataSource(DataSource):
-    """``spark.read.format("paged_grant_api")`` with options ``url``, ``years`` (comma list),
-    optional ``criteria`` (a JSON object, or a JSON list of objects to split a year into
-    finer slices), ``include_fields`` (JSON list), ``run_id`` and ``delay`` (seconds between
-    requests for the whole source). ``slices`` takes the place of ``years``, ``criteria`` and
-    ``run_id``: a JSON list of objects with run_id, fiscal_year and criteria. Rows have ``PAGE_ROW_SCHEMA``; pass them to ``records``
-    and ``run_manifest``. Stage the result once: reading it again requests the pages again."""
+    """``spark.read.format("paged_grant_api")`` with these options:
+
+    * ``url`` and ``years`` (comma list).
+    * ``criteria``: a JSON object, or a JSON list of objects to split a year into finer slices.
+      Each object of a list is a run of its own, numbered from ``run_id``, so its pages have
+      their own landing files.
+    * ``slices`` in place of ``years``, ``criteria`` and ``run_id``: a JSON list of objects with
+      run_id, fiscal_year and criteria.
+    * ``include_fields``: a JSON list.
+    * ``delay``: least seconds between two requests of the whole source, 1 if not given.
+    * ``landed``: pages not to request again, from ``sources.landing.landed_pages``. The rows
+      then only have the missing pages.
+
+    Rows have ``PAGE_ROW_SCHEMA``; pass them to ``records`` and ``run_manifest``. Stage the
+    result once: reading it again requests the pages again."""
 
     @classmethod
     def name(cls) -> str:
