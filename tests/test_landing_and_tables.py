@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.bronze import BRONZE_COLUMNS, bronze_rejects, ingest_lines
 from tidemark.session import new_run_dir
-from tidemark.sources.landing import read_landed_pages, read_landing_files, write_pages
+from tidemark.sources.landing import read_landed_pages, read_landing_files, split_lines, write_pages
 from tidemark.sources.tables import BRONZE_SCHEMA, create_table_if_missing, pruned_table_scan, read_table
 
 AS_OF = dt.datetime(2026, 7, 5, tzinfo=dt.timezone.utc)
@@ -41,6 +41,12 @@ def test_named_files_keep_dirty_lines_and_filter_years(spark):
     assert reasons == ["blank", "malformed"]
 
 
+def test_whole_files_are_not_checked_again_for_every_line(spark):
+    files = spark.range(1).selectExpr("cast(id as string) as file_path", "concat(id, '\\n') as text")
+    after_split, split, _ = split_lines(files)._jdf.queryExecution().optimizedPlan().toString().partition("Generate")
+    assert split and "isValid" not in after_split
+
+
 def test_pages_round_trip_through_landing_files(spark):
     folder = new_run_dir(spark, "test-pages")
     recs = spark.createDataFrame(
