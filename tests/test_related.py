@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tidemark.plans import related
 from tidemark.plans.related import related_projects
 
 
@@ -32,3 +33,16 @@ def test_the_closest_projects_are_found_whatever_counts_as_rare(spark, tmp_path,
         str(tmp_path), k=3, rare=rare,
     )
     assert {tuple(r) for r in found.collect()} == closest(terms, 3)
+
+
+def test_the_closest_projects_are_found_across_many_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(related, "BLOCK", 7)
+    monkeypatch.setattr(related, "PAIRS_AT_ONCE", 20)
+    draw = random.Random(6)
+    terms = {f"C{i:02}": {f"t{int(9 * draw.random() ** 2)}" for _ in range(draw.randint(1, 6))} for i in range(50)}
+    found = related_projects(
+        spark.createDataFrame([(c, 2024, t) for c in terms for t in terms[c]], "project_num string, fiscal_year int, term_text string"),
+        spark.createDataFrame([(c, 2024, c) for c in terms], "project_num string, fiscal_year int, core_project_num string"),
+        str(tmp_path), k=4,
+    )
+    assert {tuple(r) for r in found.collect()} == closest(terms, 4)

@@ -2,66 +2,99 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans.grant_model import PROJECT_KEY
+from tidemark.session import ship_package
 from tidemark.sources.tables import stage
 
 CORE = "core_project_num"
+# Projects in a block, blocks at the least, and pairs of projects that a task looks at together.
+BLOCK, LEAST_BLOCKS, PAIRS_AT_ONCE = 8192, 4, 1 << 20
 
 
-def _closest(scored: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` rows of every core project, with their ``rank``."""
-    order = Window.partitionBy(CORE).orderBy(F.col("similarity").desc(), "related_project")
-    return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+def _spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` successive numbers from ``first[i]`` on, for every i."""
+    return np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
 
 
-def _scored(pairs: DataFrame, listed: DataFrame) -> DataFrame:
-    """Shared terms and similarity of every pair, from the full term lists of both projects."""
-    other = listed.select(F.col(CORE).alias("related_project"), F.col("terms").alias("__other"))
-    shared = F.size(F.array_intersect("terms", "__other")).cast("long")
-    either = F.size("terms") + F.size("__other") - F.col("shared_terms")
-    both = pairs.join(listed.select(CORE, "terms"), CORE).join(other, "related_project").withColumn("shared_terms", shared)
-    return both.select(CORE, "related_project", "shared_terms", (F.col("shared_terms") / either).alias("similarity"))
+def closest_between(asking: pa.Table, others: pa.Table, k: int, rare: int) -> pa.Table:
+    """For every project of ``asking`` the ``k`` most similar ones of ``others``, smaller ids first
+    if equal. Both have id and terms (numbers, each once).
+
+    Shared terms are counted by the lists of their holders, and those with more than ``rare``
+    holders by a matrix product, which takes less time for them."""
+    others = others.sort_by("id")
+    (ids, n, wanted), (other_ids, m, held) = (
+        (t["id"].to_numpy(), pc.list_value_length(t["terms"]).to_numpy(), pc.list_flatten(t["terms"]).to_numpy()) for t in (asking, others)
+    )
+    _, term = np.unique(np.r_[held, wanted], return_inverse=True)
+    held, wanted = term[: len(held)], term[len(held) :]
+    holder, width = np.repeat(np.arange(len(m)), m), len(m)
+    holders = np.bincount(held, minlength=term.max(initial=-1) + 1)
+    first, by_term = np.cumsum(holders) - holders, holder[np.argsort(held, kind="stable")]
+    common = holders > rare
+    column = np.cumsum(common) - 1
+    matrix = np.zeros((common.sum(), width), np.float32)
+    matrix[column[held[common[held]]], holder[common[held]]] = 1
+    ends, found = np.r_[0, np.cumsum(n)], []
+    at_once = max(1, PAIRS_AT_ONCE // max(1, width))
+    for low in range(0, len(ids) if width else 0, at_once):
+        size = n[low : low + at_once]
+        terms, row = wanted[ends[low] : ends[low + len(size)]], np.repeat(np.arange(len(size)), size)
+        is_common = common[terms]
+        own = np.zeros((len(size), len(matrix)), np.float32)
+        own[row[is_common], column[terms[is_common]]] = 1
+        terms, row = terms[~is_common], row[~is_common]
+        cells = np.repeat(row * width, holders[terms]) + by_term[_spread(first[terms], holders[terms])]
+        shared = own @ matrix + np.bincount(cells, minlength=len(size) * width).reshape(-1, width)
+        shared[ids[low : low + len(size), None] == other_ids] = 0
+        similarity = shared / (size[:, None] + m - shared)
+        floor = np.partition(similarity, width - k, axis=1)[:, width - k, None] if width > k else 0
+        row, other = np.nonzero((similarity >= floor) & (shared > 0))
+        order = np.lexsort((other, -similarity[row, other], row))
+        counts = np.bincount(row, minlength=len(size))
+        order = order[_spread(np.zeros_like(counts), counts) < k]
+        row, other = row[order], other[order]
+        found.append((ids[low + row], other_ids[other], shared[row, other].astype(np.int64), similarity[row, other]))
+    columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.float64)]
+    return pa.table(dict(zip(("id", "related", "shared_terms", "similarity"), columns)))
 
 
-def related_projects(terms: DataFrame, projects: DataFrame, staging_dir: str, k: int = 10, rare: int = 50) -> DataFrame:
+def related_projects(terms: DataFrame, projects: DataFrame, staging_dir: str, k: int = 10, rare: int = 256) -> DataFrame:
     """For every core project the ``k`` others with the most similar terms: ``rank``,
     ``related_project``, ``shared_terms`` and ``similarity`` (shared terms / terms of either).
 
-    Common terms would pair nearly all projects, so pairs are searched in two steps that lose
-    none. Projects that share a term held by at most ``rare`` projects are compared first. The
-    ``k``-th similarity found so far then tells how many terms a closer project must share,
-    and so which common terms and which lengths of list can still bring one. ``rare`` only
-    moves work between the steps.
+    Common terms pair nearly all projects, so pairs are never rows. The projects are dealt into
+    blocks, and a task compares two blocks and returns the closest only. That takes time with
+    the square of the number of projects, but what is moved stays small, and a task's memory
+    depends on the size of a block. ``rare`` only moves work between two ways of counting.
     """
+    ship_package(terms.sparkSession)
     keys = list(PROJECT_KEY)
     cores = projects.select(*keys, CORE).filter(F.col(CORE).isNotNull())
     held = stage(terms.select(*keys, "term_text").join(cores, keys).select(CORE, "term_text").distinct(), staging_dir)
-    holders = held.groupBy("term_text").agg(F.count("*").alias("holders"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "term_text")))
-    ordered = held.join(holders, "term_text").groupBy(CORE).agg(by_rarity.alias("__terms"))
-    listed = stage(
-        ordered.select(CORE, F.col("__terms.term_text").alias("terms"), F.col("__terms.holders").alias("holders")), staging_dir
-    )
-    postings = listed.select(CORE, F.size("terms").alias("n"), F.posexplode(F.arrays_zip("terms", "holders")).alias("at", "t"))
-    postings = postings.select(CORE, "n", "at", "t.terms", "t.holders").filter(F.col("holders") > 1)
-    others = postings.select(F.col(CORE).alias("related_project"), F.col("n").alias("m"), F.col("at").alias("other_at"), "terms", "holders")
-    different = F.col(CORE) != F.col("related_project")
+    numbers = stage(held.select("term_text").distinct().withColumn("term", F.monotonically_increasing_id()), staging_dir)
+    listed = held.join(numbers, "term_text").groupBy(CORE).agg(F.collect_list("term").alias("terms"))
+    # Ids have the order of the names, which decides between equal similarities.
+    listed = stage(listed.orderBy(CORE).withColumn("id", F.monotonically_increasing_id()), staging_dir)
+
+    blocks = max(LEAST_BLOCKS, -(-listed.count() // BLOCK))
+    own, every = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    asking = listed.select("id", "terms", own.cast("int").alias("block"), every.alias("other"))
+    others = listed.select("id", "terms", every.alias("block"), own.cast("int").alias("other"))
 
-    is_rare = F.col("holders") <= rare
-    over_rare = postings.filter(is_rare).join(others.filter(is_rare).drop("holders"), "terms").filter(different)
-    first = stage(_closest(_scored(over_rare.select(CORE, "related_project").distinct(), listed), k).drop("rank"), staging_dir)
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        return closest_between(left, right, k, rare)
 
-    # A project with k relatives already needs at least the similarity of the last of them.
-    full = first.groupBy(CORE).agg(F.count("*").alias("found"), F.min("similarity").alias("floor")).filter(F.col("found") == k)
-    asking = postings.filter(~is_rare).join(full.select(CORE, "floor"), CORE, "left").withColumn("floor", F.coalesce("floor", F.lit(0.0)))
-    # The slack keeps rounding from ever excluding a tie.
-    slack = 1e-6
-    asking = asking.filter(F.col("n") - F.col("at") >= F.col("floor") * F.col("n") - slack)
-    still_shared = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("other_at"))
-    needed = F.col("floor") * (F.col("n") + F.col("m")) / (F.col("floor") + 1)
-    over_common = asking.join(others.filter(~is_rare).drop("holders"), "terms").filter(different & (still_shared >= needed - slack))
-    second = _scored(over_common.select(CORE, "related_project").distinct(), listed)
-    return _closest(first.union(second).distinct(), k).select(CORE, "rank", "related_project", "shared_terms", "similarity")
+    pairs = asking.groupBy("block", "other").cogroup(others.groupBy("block", "other"))
+    close = pairs.applyInArrow(compare, "id long, related long, shared_terms long, similarity double")
+    order = Window.partitionBy("id").orderBy(F.col("similarity").desc(), "related")
+    closest = close.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    names = listed.select("id", CORE)
+    related = names.select(F.col("id").alias("related"), F.col(CORE).alias("related_project"))
+    return closest.join(names, "id").join(related, "related").select(CORE, "rank", "related_project", "shared_terms", "similarity")
