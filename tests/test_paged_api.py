@@ -6,7 +6,9 @@ from __future__ import annotations
 import json
 
 import duckdb
+import pyarrow as pa
 
+from tidemark.sources import paged_api
 from tidemark.sources.paged_api import Answer, page_slice, records, replay_pages, run_manifest
 
 
@@ -255,3 +257,18 @@ def test_searches_of_one_year_are_runs_of_their_own():
     reader = PagedApiReader({"url": "http://api.invalid/search", "years": "2024", "run_id": "10",
                              "criteria": '[{"agencies": ["A"]}, {"agencies": ["B"]}]'})
     assert [(p.run_id, p.criteria) for p in reader.partitions()] == [(10, '{"agencies": ["A"]}'), (11, '{"agencies": ["B"]}')]
+
+
+def test_a_page_is_returned_before_later_answers_are_read():
+    read = []
+
+    def answers():
+        for offset in range(0, 3000, 500):
+            read.append(offset)
+            body = json.dumps({"meta": {"total": 3000}, "results": [{"appl_id": offset + i} for i in range(500)]})
+            answer = {"run_id": 1, "fiscal_year": 2024, "page_offset": offset, "attempt": 1, "status_code": 200, "body": body, "error": None}
+            yield pa.RecordBatch.from_pylist([answer])
+
+    pages = paged_api._replay_slices(answers())
+    assert next(pages).num_rows == 500 and read == [0, 500]
+    assert sum(p.num_rows for p in pages) == 2501 and len(read) == 6

@@ -8,7 +8,7 @@ reported total is reached, or at the API's offset cap (truncated when records re
 
 ``page_slice`` is that state machine over an injectable ``transport`` and ``sleep``. It runs
 inside Spark tasks: one task per slice, either in ``PagedApiDataSource`` (live HTTP) or in
-``replay_pages`` (recorded answers grouped by slice with ``applyInPandas``). Slices are
+``replay_pages`` (recorded answers, dealt out by slice). Slices are
 independent, so they page in parallel; pages of one slice are sequential by nature.
 Output rows are of two kinds: ``record`` rows (one per result) and one ``outcome`` row per
 slice.
@@ -21,8 +21,9 @@ import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import groupby, islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -37,6 +38,8 @@ PAGE_ROW_SCHEMA = (
     "pages_ok int, results_ok bigint, nonempty_pages int, failed boolean, truncated boolean, error string"
 )
 PAGE_ROW_FIELDS = [f.strip().split(" ")[0] for f in PAGE_ROW_SCHEMA.split(",")]
+_ARROW = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
+PAGE_ROW_ARROW = pa.schema([(name, _ARROW[kind]) for name, kind in (f.split() for f in PAGE_ROW_SCHEMA.split(","))])
 
 
 @dataclass(frozen=True)
@@ -145,28 +148,45 @@ def page_slice(
                nonempty_pages=nonempty, failed=False, truncated=truncated, error=None)
 
 
-def _replay_slice(answers: pd.DataFrame) -> pd.DataFrame:
-    """applyInPandas body: page one slice against its recorded answers."""
-    run_id, year = int(answers["run_id"].iloc[0]), int(answers["fiscal_year"].iloc[0])
-    book = {}
-    for rec in answers.itertuples(index=False):
-        status = None if pd.isna(rec.status_code) else int(rec.status_code)
-        body = None if rec.body is None or (isinstance(rec.body, float) and pd.isna(rec.body)) else rec.body
-        book[(int(rec.page_offset), int(rec.attempt))] = Answer(status, body, rec.error if isinstance(rec.error, str) else None)
-    rows = list(page_slice(run_id, year, lambda off, att: book.get((off, att)), sleep=lambda s: None))
-    return pd.DataFrame(rows, columns=PAGE_ROW_FIELDS)
+def _recorded(answers: Iterator[dict]) -> Callable[[int, int], Answer | None]:
+    """A transport over the recorded answers of one slice, sorted by offset and attempt.
+
+    A slice is paged in that order too, so only one answer is held at a time."""
+    ahead = next(answers, None)
+
+    def transport(offset: int, attempt: int) -> Answer | None:
+        nonlocal ahead
+        found = None
+        while ahead is not None and (at := (ahead["page_offset"], ahead["attempt"])) <= (offset, attempt):
+            found = ahead if at == (offset, attempt) else None
+            ahead = next(answers, None)
+        return found and Answer(found["status_code"], found["body"], found["error"])
+
+    return transport
+
+
+def _replay_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow body: page slices against their recorded answers, a page at a time."""
+    answers = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for (run_id, year), own in groupby(answers, key=lambda a: (a["run_id"], a["fiscal_year"])):
+        rows = page_slice(run_id, year, _recorded(own), sleep=lambda s: None)
+        while some := list(islice(rows, PAGE_SIZE)):
+            yield pa.RecordBatch.from_pylist(some, PAGE_ROW_ARROW)
+        for _ in own:  # answers behind the last page that was asked for
+            pass
 
 
 def replay_pages(api_pages: DataFrame) -> DataFrame:
     """Page every slice of a table of recorded API answers (one row per request attempt).
 
-    Answers are grouped by slice, which bounds a group by the offset cap: at most 30 pages x
-    3 attempts."""
+    The answers of a slice go to one task in the order in which they are asked for. The task
+    holds a page at a time, so its memory depends neither on the slices nor on their length."""
     from tidemark.session import ship_package
 
     ship_package(api_pages.sparkSession)
     cols = ["run_id", "fiscal_year", "page_offset", "attempt", "status_code", "body", "error"]
-    return api_pages.select(*cols).groupBy("run_id", "fiscal_year").applyInPandas(_replay_slice, PAGE_ROW_SCHEMA)
+    slices = api_pages.select(*cols).repartition("run_id", "fiscal_year").sortWithinPartitions(*cols[:4])
+    return slices.mapInArrow(_replay_slices, PAGE_ROW_SCHEMA)
 
 
 def records(pages: DataFrame) -> DataFrame:
