@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from tidemark.plans.bronze import BRONZE_COLUMNS, bronze_rejects, ingest_lines
 from tidemark.session import new_run_dir
+from tidemark.sources import tables
 from tidemark.sources.landing import read_landed_pages, read_landing_files, split_lines, write_pages
 from tidemark.sources.tables import BRONZE_SCHEMA, create_table_if_missing, pruned_table_scan, read_table
 
@@ -150,3 +152,28 @@ def test_lines_with_invalid_bytes_are_rejected_and_the_others_load(spark):
     ingest_lines(lines, f"{folder}/table", f"{folder}/_staging", AS_OF, rejects_path=f"{folder}/rejects")
     assert {r.project_num for r in read_table(spark, f"{folder}/table", BRONZE_SCHEMA).collect()} == {"Ä", "C"}
     assert [(r.line_number, r.reason) for r in read_table(spark, f"{folder}/rejects").collect()] == [(2, "malformed")]
+
+
+def test_payloads_are_not_shuffled_to_merge_the_raw_table(spark, monkeypatch, capsys):
+    folder = new_run_dir(spark, "test-places")
+    # Made-up grant records; P1 is stored twice.
+    old, new = dt.date(2025, 1, 5), "projects_FY2024_2025-06-01_batch0000_010000.jsonl"
+    stored = [(k, 2024, f'{{"project_num":"{k}"}}', old, AS_OF) for k in ("P1", "P1", "P2")]
+    create_table_if_missing(spark, spark.createDataFrame(stored, BRONZE_SCHEMA), f"{folder}/bronze", "fiscal_year")
+    lines = [(new, i, f'{{"project_num":"{k}","v":2}}') for i, k in enumerate(("P1", "P3"), 1)]
+    write_beside = tables.write_beside
+
+    def explained(df, *args):
+        df.explain("formatted")
+        return write_beside(df, *args)
+
+    monkeypatch.setattr(tables, "write_beside", explained)
+    lines = spark.createDataFrame(lines, "file_path string, line_number int, value string")
+    written = ingest_lines(lines, f"{folder}/bronze", f"{folder}/_staging", AS_OF)
+    assert (written.inserted, written.updated) == (1, 2)
+    rows = sorted(r.data_object for r in read_table(spark, f"{folder}/bronze").collect())
+    assert rows == ['{"project_num":"P1","v":2}'] * 2 + ['{"project_num":"P2"}', '{"project_num":"P3","v":2}']
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "data_object" in columns]
+    # A small table stays in few files: one of stored rows and one of new ones.
+    assert [files for _, files, _ in tables.file_sizes(spark, f"{folder}/bronze", "fiscal_year")] == [2]
